@@ -1,0 +1,102 @@
+"""Column expressions for text pulled out of captured HTML.
+
+Pages are parsed with regular expressions anchored on element ids and
+classes, evaluated JVM-side (``regexp_extract``/``regexp_extract_all``), so
+extraction stays inside whole-stage codegen and never leaves the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Named HTML entities decoded in page text: the five XML ones, the no-break
+# space the site puts between thousands, and typographic marks of Russian text.
+NAMED_ENTITIES = {
+    "&nbsp;": " ",
+    "&amp;": "&",
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&apos;": "'",
+    "&laquo;": "«",
+    "&raquo;": "»",
+    "&ndash;": "–",
+    "&mdash;": "—",
+    "&hellip;": "…",
+    "&copy;": "©",
+    "&thinsp;": " ",
+}
+
+# One token per entity, per run of plain text, or a lone ampersand.
+_TOKEN = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});|[^&]+|&"
+# Leading/trailing white space including no-break and other Unicode spaces.
+_OUTER_WS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def _decode_token(tok: Column) -> Column:
+    expr = None
+    for ent, ch in NAMED_ENTITIES.items():
+        cond = tok == F.lit(ent)
+        expr = F.when(cond, F.lit(ch)) if expr is None else expr.when(cond, F.lit(ch))
+    dec = F.regexp_extract(tok, r"^&#([0-9]+);$", 1)
+    hexa = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]+);$", 1)
+    code = F.when(dec != "", F.conv(dec, 10, 16)).when(hexa != "", F.upper(hexa))
+    # A code point as four UTF-32BE bytes, decoded by the JVM charset.
+    as_char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+    expr = expr.when(code.isNotNull() & (F.length(code) <= 6), F.coalesce(as_char, tok))
+    return expr.otherwise(tok)
+
+
+def decode_entities(s: Column) -> Column:
+    """Decode HTML character references (named, decimal and hex)."""
+    tokens = F.regexp_extract_all(s, F.lit(_TOKEN), 0)
+    decoded = F.array_join(F.transform(tokens, _decode_token), "")
+    return F.when(s.contains("&"), decoded).otherwise(s)
+
+
+def strip_tags(s: Column) -> Column:
+    return F.regexp_replace(s, r"<[^>]*>", "")
+
+
+def trim_ws(s: Column) -> Column:
+    """Trim white space at both ends, no-break space included."""
+    return F.regexp_replace(s, _OUTER_WS, "")
+
+
+def html_text(fragment: Column) -> Column:
+    """Visible text of an HTML fragment: tags removed, entities decoded, trimmed."""
+    return trim_ws(decode_entities(strip_tags(fragment)))
+
+
+def _open_tag(element_id: str) -> str:
+    # Opening tag carrying id=element_id, quoted or not, attribute names in any case.
+    return (r"<([a-z][a-z0-9]*)\b[^>]*?[\s\"']id\s*=\s*[\"']?" + element_id
+            + r"[\"']?(?=[\s>/])[^>]*>")
+
+
+def element_inner(html: Column, element_id: str) -> Column:
+    """Inner HTML of the element whose id is ``element_id``; NULL when absent.
+
+    The closing tag must have the same name as the opening one.
+    """
+    pattern = r"(?is)" + _open_tag(element_id) + r"(.*?)</\1\s*>"
+    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 2))
+
+
+def has_element(html: Column, element_id: str) -> Column:
+    return F.coalesce(html.rlike(r"(?is)" + _open_tag(element_id)), F.lit(False))
+
+
+def opening_tag(html: Column, element_id: str) -> Column:
+    """The opening tag of the element with id ``element_id`` (NULL if absent)."""
+    pattern = r"(?is)(" + _open_tag(element_id).replace("([a-z][a-z0-9]*)", "[a-z][a-z0-9]*") + ")"
+    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
+
+
+def attribute(tag: Column, name: str) -> Column:
+    """Value of attribute ``name`` in an opening tag; NULL when absent."""
+    dq = r"(?is)[\s\"']" + name + r"\s*=\s*\"([^\"]*)\""
+    sq = r"(?is)[\s\"']" + name + r"\s*=\s*'([^']*)'"
+    return (F.when(tag.rlike(dq), F.regexp_extract(tag, dq, 1))
+            .when(tag.rlike(sq), F.regexp_extract(tag, sq, 1)))
