@@ -88,8 +88,9 @@ def extract_quotes(pages: DataFrame) -> DataFrame:
 
 def extract_deal_rows(pages: DataFrame) -> DataFrame:
     """History rows of each distinct capture, in page order (pos is 1-based)."""
-    rows = pages.select(F.col("url").alias("item_url"), "fetched_at",
-                        F.posexplode(history_rows(F.col("html"))).alias("_p", "_row"))
+    per_page = pages.select(F.col("url").alias("item_url"), "fetched_at",
+                            history_rows(F.col("html")).alias("_rows"))
+    rows = per_page.select("item_url", "fetched_at", F.posexplode("_rows").alias("_p", "_row"))
     out = rows.select(
         "item_url", "fetched_at", (F.col("_p") + 1).cast("int").alias("pos"),
         html_text(F.col("_row.cells")[0]).alias("info_text"),
@@ -125,9 +126,12 @@ def history_with_status(pages: DataFrame, distinct: bool = True) -> DataFrame:
     later aggregation absorbs repeats and dedup state would grow forever).
     """
     html = F.col("html")
-    rows = pages.select(F.col("url").alias("item_url"), "fetched_at",
-                        page_status(html).alias("status"),
-                        F.posexplode(history_rows(html)).alias("_p", "_row"))
+    # Status and the row array are computed once per page, before the
+    # explode, so whole-page regexes never run once per history row.
+    per_page = pages.select(F.col("url").alias("item_url"), "fetched_at",
+                            page_status(html).alias("status"), history_rows(html).alias("_rows"))
+    rows = per_page.select("item_url", "fetched_at", "status",
+                           F.posexplode("_rows").alias("_p", "_row"))
     out = rows.select(
         "item_url", "fetched_at", "status", (F.col("_p") + 1).cast("int").alias("pos"),
         html_text(F.col("_row.cells")[0]).alias("info_text"),

@@ -55,3 +55,18 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     """
     write_state(df, path, mode)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Structured Streaming source over the Parquet files arriving in ``folder``.
+
+    ``file_glob`` restricts the stream to matching file names (e.g. one
+    table's files in a shared folder); the schema is declared, not inferred.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

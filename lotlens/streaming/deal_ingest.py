@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.operators.deals import DEAL_KEY, deal_candidates
+from lotlens.sources.tables import file_stream
 from lotlens.schemas import PAGES
 from lotlens.sources.pages import history_with_status, page_status
 from lotlens.streaming.common import latest_per_key, write_batch
@@ -20,15 +21,13 @@ from lotlens.streaming.common import latest_per_key, write_batch
 SALE_COLUMNS = ["item_url", "deal_ts", "price", "quantity", "enchant_level", "row_color", "first_seen_at"]
 
 
-def start_deal_ingest(spark: SparkSession, pages_path: str, stored_deals: DataFrame, out_dir: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None
+def start_deal_ingest(spark: SparkSession, source_dir: str, stored_deals: DataFrame, out_dir: str,
+                      checkpoint: str, file_glob: str | None = None,
+                      max_files_per_trigger: int | None = None
                       ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the ingest and the reject streams; returns both queries."""
     out = out_dir.rstrip("/")
-    reader = spark.readStream.schema(PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(pages_path)
+    pages = file_stream(spark, source_dir, PAGES, file_glob, max_files_per_trigger)
 
     rejects = (pages.select("url", "fetched_at", page_status(F.col("html")).alias("status"))
                .where(F.col("status") != "ok"))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotlens.operators.deals import DEAL_COLUMNS
 from lotlens.operators.items import ITEM_COLUMNS
 from lotlens.operators.refresh import refresh_cycle
+from lotlens.sources.tables import file_stream
 from lotlens.schemas import DEALS, ITEMS, PAGES
 from lotlens.streaming.common import batch_path, write_batch
 
@@ -70,13 +71,11 @@ class RefreshState:
         return s.where(F.col("batch") == last).drop("batch")
 
 
-def start_refresh_stream(spark: SparkSession, pages_path: str, state: RefreshState, watchlist: DataFrame,
-                         checkpoint: str, max_files_per_trigger: int | None = None,
+def start_refresh_stream(spark: SparkSession, source_dir: str, state: RefreshState, watchlist: DataFrame,
+                         checkpoint: str, file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    reader = spark.readStream.schema(PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(pages_path)
+    pages = file_stream(spark, source_dir, PAGES, file_glob, max_files_per_trigger)
     w = (pages.writeStream.foreachBatch(lambda df, batch_id: state.run_batch(df, batch_id, watchlist))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
