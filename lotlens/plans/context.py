@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.session import apply_job_settings
 from lotlens.sources.pages import extract_catalog
 from lotlens.sources.tables import read_table
 
@@ -23,6 +24,8 @@ class Tables:
     """Lazy typed scans of the auction tables under one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        apply_job_settings(spark)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base_dir = base_dir
 

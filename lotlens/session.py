@@ -22,15 +22,39 @@ SESSION_DEFAULTS = {
 }
 
 
+# Joins broadcast a side only after measuring it: the planner's static size
+# estimate (from compressed Parquet bytes) is switched off, while AQE may
+# still broadcast a side whose measured shuffle output is under 10 MB.
+# Explicit broadcasts remain only for one-row frames.
+JOB_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply JOB_SETTINGS to a session (runtime SQL settings only)."""
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                app_name: str = "lotlens") -> SparkSession:
-    """Build (or reuse) a session with lotlens defaults."""
+                app_name: str = "lotlens", driver_memory: str = "16g") -> SparkSession:
+    """Build (or reuse) a session with lotlens defaults.
+
+    In local mode the driver JVM holds every executor thread, so its heap is
+    the only memory setting that matters; it applies when the JVM starts.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_job_settings(spark)
     return spark
 
 
