@@ -31,22 +31,27 @@ class RefreshResult:
 def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlist: DataFrame, as_of,
                   minutes: int = M.STALE_MINUTES, p: float = M.DEFAULT_P, factor: float = M.DEFAULT_FACTOR,
                   scope: str = "item", dedup: bool = True,
-                  store_new_deals: Callable[[DataFrame], DataFrame] | None = None) -> RefreshResult:
+                  store_new_deals: Callable[[DataFrame], DataFrame] | None = None,
+                  store_captures: Callable[[DataFrame], DataFrame] | None = None) -> RefreshResult:
     """One refresh run as of ``as_of``.
 
     Stale watched items with an 'ok' capture at or before ``as_of`` are
     refreshed; captures that are not ok are skipped, leaving their items
     stale. Candidate deals must parse (no sentinel time, no unparsed price)
     and lie at or after the item's stored mark; with ``dedup`` already stored
-    sales and repeats within the batch are dropped. ``store_new_deals``
-    may write the new deals and return them read back, so the report is
-    computed from stored rows instead of recomputing the batch.
+    sales and repeats within the batch are dropped. ``store_captures`` and
+    ``store_new_deals`` may write the parsed captures and the new deals and
+    return them read back, so later steps start from stored rows instead of
+    recomputing (and the HTML is parsed once).
     """
     watched = M.select_watchlist(items, watchlist)
     stale = M.select_stale_items(items.join(watched.select("url"), "url", "left_semi"), as_of, minutes)
     captures = pages.where(F.col("fetched_at") <= ts_lit(as_of)) \
         .join(stale.select("url"), "url", "left_semi")
-    history = P.history_with_status(captures)
+    parsed = P.parse_captures(captures)
+    if store_captures is not None:
+        parsed = store_captures(parsed)
+    history = P.history_from(parsed)
     refreshed = history.where(F.col("status") == "ok").select(F.col("item_url").alias("url")).distinct()
     candidates = D.deal_candidates(history)
     candidates = D.keep_at_or_after_mark(candidates, deals, scope)
@@ -56,7 +61,7 @@ def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlis
     if store_new_deals is not None:
         new_deals = store_new_deals(new_deals)
 
-    quotes = I.usable_quotes(P.quotes_with_status(captures)).join(refreshed, "url", "left_semi")
+    quotes = I.usable_quotes(P.quotes_from(parsed)).join(refreshed, "url", "left_semi")
     next_items = I.update_item_quotes(items, quotes, as_of)
 
     all_deals = deals.select(*D.DEAL_COLUMNS).unionByName(new_deals)

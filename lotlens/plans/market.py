@@ -69,9 +69,8 @@ def watched_signals(t: Tables, as_of=AS_OF) -> DataFrame:
 def render_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report lines for the watched items, also written as a text file."""
     t = Tables(spark, base_dir)
-    lines = M.render_report(watched_signals(t))
     store = TableStore.for_job(spark, "render_report")
-    stored = store.write_state(lines, "lines")
+    stored = store.write_state(M.render_report(watched_signals(t)), "lines")
     store.write_text(stored.orderBy("name", "url").select("line"), "report")
     return stored
 

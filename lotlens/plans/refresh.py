@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.operators.market import render_report
 from lotlens.operators.refresh import refresh_cycle as run_refresh
 from lotlens.plans.context import AS_OF_PAGES, Tables
 from lotlens.sources.store import TableStore
@@ -18,11 +19,12 @@ def refresh_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     store = TableStore.for_job(spark, "refresh_cycle")
     r = run_refresh(t.items, t.deals, t.item_pages, t.watchlist, AS_OF_PAGES,
-                    store_new_deals=lambda df: store.write_state(df, "new_deals"))
+                    store_new_deals=lambda df: store.write_state(df, "new_deals"),
+                    store_captures=lambda df: store.write_state(df, "captures"))
     new_deals = r.new_deals
     store.append(new_deals, "deals")
     store.write_state(r.next_items, "items")
-    lines = store.write_state(r.lines, "lines")
-    store.write_state(r.signals, "signals")
+    signals = store.write_state(r.signals, "signals")
+    lines = store.write_state(render_report(signals), "lines")
     store.write_text(lines.orderBy("name", "url").select("line"), "report")
     return new_deals

@@ -118,35 +118,44 @@ def extract_catalog(pages: DataFrame, url_prefix: str = ITEM_URL_PREFIX) -> Data
                     F.concat(F.lit(url_prefix), item_id).alias("url")))
 
 
-def history_with_status(pages: DataFrame, distinct: bool = True) -> DataFrame:
-    """History rows (as in ``extract_deal_rows``) carrying their page's status.
-
-    One pass over the HTML: the status and the rows come from the same scan.
-    ``distinct=False`` keeps rows of repeated captures (for streams, where
-    later aggregation absorbs repeats and dedup state would grow forever).
+def parse_captures(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per capture: (url, fetched_at, status, ask_text, rows).
+
+    ``rows`` is the array of history rows (info_text, price_text, style) in
+    page order. This is the only pass over the HTML; everything the refresh
+    needs (deal rows, asks, status) derives from this much smaller table.
+    ``distinct=False`` keeps repeated captures (for streams, where later
+    aggregation absorbs repeats and dedup state would grow forever).
     """
     html = F.col("html")
-    # Status and the row array are computed once per page, before the
-    # explode, so whole-page regexes never run once per history row.
-    per_page = pages.select(F.col("url").alias("item_url"), "fetched_at",
-                            page_status(html).alias("status"), history_rows(html).alias("_rows"))
-    rows = per_page.select("item_url", "fetched_at", "status",
-                           F.posexplode("_rows").alias("_p", "_row"))
-    out = rows.select(
-        "item_url", "fetched_at", "status", (F.col("_p") + 1).cast("int").alias("pos"),
-        html_text(F.col("_row.cells")[0]).alias("info_text"),
-        html_text(F.col("_row.cells")[1]).alias("price_text"),
-        attribute(F.col("_row.attrs")[0], "style").alias("style"))
-    return out.dropDuplicates(["item_url", "fetched_at", "pos"]) if distinct else out
+    rows = F.transform(history_rows(html), lambda r: F.struct(
+        html_text(r["cells"][0]).alias("info_text"), html_text(r["cells"][1]).alias("price_text"),
+        attribute(r["attrs"][0], "style").alias("style")))
+    parsed = pages.select("url", "fetched_at", page_status(html).alias("status"),
+                          ask_text(html).alias("ask_text"), rows.alias("rows"))
+    return parsed.dropDuplicates(["url", "fetched_at"]) if distinct else parsed
+
+
+def history_from(parsed: DataFrame) -> DataFrame:
+    """History rows with their capture's status, from ``parse_captures``."""
+    e = parsed.select(F.col("url").alias("item_url"), "fetched_at", "status",
+                      F.posexplode("rows").alias("_p", "_row"))
+    return e.select("item_url", "fetched_at", "status", (F.col("_p") + 1).cast("int").alias("pos"),
+                    "_row.info_text", "_row.price_text", "_row.style")
+
+
+def quotes_from(parsed: DataFrame) -> DataFrame:
+    """Non-empty asks with status and lenient price, from ``parse_captures``."""
+    q = parsed.where(F.col("ask_text") != "")
+    price, ok = lenient_price(F.col("ask_text"))
+    return q.select("url", "fetched_at", "status", "ask_text", price.alias("price"), ok.alias("price_ok"))
+
+
+def history_with_status(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """History rows (as in ``extract_deal_rows``) carrying their page's status."""
+    return history_from(parse_captures(pages, distinct))
 
 
 def quotes_with_status(pages: DataFrame) -> DataFrame:
     """Asks (as in ``extract_quotes``) carrying their page's status."""
-    html = F.col("html")
-    q = (pages.select("url", "fetched_at", page_status(html).alias("status"),
-                      ask_text(html).alias("ask_text"))
-         .where(F.col("ask_text") != "")
-         .dropDuplicates(["url", "fetched_at"]))
-    price, ok = lenient_price(F.col("ask_text"))
-    return q.select("url", "fetched_at", "status", "ask_text", price.alias("price"),
-                    ok.alias("price_ok"))
+    return quotes_from(parse_captures(pages))
