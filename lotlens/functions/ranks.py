@@ -90,12 +90,3 @@ def rank_select(df: DataFrame, keys: Sequence[str], value: str,
         cols.append(F.col("_n").alias(n_col))
     cols.append(F.col(value).alias(out))
     return res.select(*cols)
-
-
-def first_last_by(order_cols: Sequence[str], value: str) -> tuple[Column, Column]:
-    """Aggregates giving ``value`` of the first and last row in ``order_cols`` order.
-
-    Uses min/max over a struct, a mergeable partial aggregate (no sort).
-    """
-    key = F.struct(*[F.col(c) for c in order_cols], F.col(value).alias("_v"))
-    return F.min(key)["_v"], F.max(key)["_v"]

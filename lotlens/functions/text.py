@@ -84,10 +84,6 @@ def element_inner(html: Column, element_id: str) -> Column:
     return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 2))
 
 
-def has_element(html: Column, element_id: str) -> Column:
-    return F.coalesce(html.rlike(r"(?is)" + _open_tag(element_id)), F.lit(False))
-
-
 def opening_tag(html: Column, element_id: str) -> Column:
     """The opening tag of the element with id ``element_id`` (NULL if absent)."""
     pattern = r"(?is)(" + _open_tag(element_id).replace("([a-z][a-z0-9]*)", "[a-z][a-z0-9]*") + ")"

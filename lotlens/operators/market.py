@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.money import format_rub
 from lotlens.functions.positions import time_position
 from lotlens.functions.ranks import nearest_rank
-from lotlens.functions.timeutil import shifted, ts_lit
+from lotlens.functions.timeutil import shifted
 
 DEFAULT_P = 0.9
 DEFAULT_FACTOR = 0.9
@@ -126,26 +126,31 @@ def buy_signals(items: DataFrame, deals: DataFrame, as_of, p: float = DEFAULT_P,
                     "typical_quantity", buy_below.alias("buy_below"), signal.alias("signal"))
 
 
-# Report wording of the site's users (Russian): BUY, WAIT, no data, no ask.
-LINE_BUY_WAIT = "Аук {ask}, покупали {pct} х {qty} штук. |{name}| Покупай ниже {below}. {advice}"
+# Report wording in the site's language (Russian): the priced line's pieces,
+# the two advices (offers below the threshold / wait for the market), the
+# no-data line for an item without trailing-day deals, and our line for an
+# item without a current ask.
+ASK_PREFIX = "Аук "
+BOUGHT_AT = ", покупали "
+TIMES = " х "           # Cyrillic 'х': "x N pieces"
+PIECES = " штук. |"
+BUY_BELOW = "| Покупай ниже "
 ADVICE_BUY = "Есть варианты"
 ADVICE_WAIT = "Жди рынка"
-LINE_NO_DATA = "Нет данных за последние сутки для {name}."
-LINE_NO_QUOTE = "Нет текущей цены на аукционе для {name}."
+NO_DATA_PREFIX = "Нет данных за последние сутки для "
+NO_QUOTE_PREFIX = "Нет текущей цены на аукционе для "
 
 
 def render_report(signals: DataFrame) -> DataFrame:
     """One text line per item in the site's wording: (url, name, signal, line)."""
     advice = F.when(F.col("signal") == "BUY", F.lit(ADVICE_BUY)).otherwise(F.lit(ADVICE_WAIT))
     priced = F.concat(
-        F.lit("Аук "), format_rub(F.col("min_price")), F.lit(", покупали "),
-        format_rub(F.col("percentile_price")), F.lit(" х "), F.col("typical_quantity").cast("string"),
-        F.lit(" штук. |"), F.col("name"), F.lit("| Покупай ниже "), format_rub(F.col("buy_below")),
+        F.lit(ASK_PREFIX), format_rub(F.col("min_price")), F.lit(BOUGHT_AT),
+        format_rub(F.col("percentile_price")), F.lit(TIMES), F.col("typical_quantity").cast("string"),
+        F.lit(PIECES), F.col("name"), F.lit(BUY_BELOW), format_rub(F.col("buy_below")),
         F.lit(". "), advice)
-    line = (F.when(F.col("signal") == "NO_DATA",
-                   F.concat(F.lit("Нет данных за последние сутки для "), F.col("name"), F.lit(".")))
-            .when(F.col("signal") == "NO_QUOTE",
-                  F.concat(F.lit("Нет текущей цены на аукционе для "), F.col("name"), F.lit(".")))
+    line = (F.when(F.col("signal") == "NO_DATA", F.concat(F.lit(NO_DATA_PREFIX), F.col("name"), F.lit(".")))
+            .when(F.col("signal") == "NO_QUOTE", F.concat(F.lit(NO_QUOTE_PREFIX), F.col("name"), F.lit(".")))
             .otherwise(priced))
     return signals.select("url", "name", "signal", line.alias("line"))
 
@@ -172,7 +177,3 @@ def best_ask_by_name(watchlist: DataFrame, items: DataFrame) -> DataFrame:
     best = F.min(usable)
     return (m.groupBy("name").agg(F.count("url").alias("n_urls"), best.alias("_b"))
             .select("name", "n_urls", F.col("_b.u").alias("best_url"), F.col("_b.p").alias("best_ask")))
-
-
-def as_of_literal(as_of):
-    return ts_lit(as_of)

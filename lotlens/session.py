@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,10 +79,3 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/lotlens/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder when ``path`` is a plain filesystem path."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.prices import lenient_price
-from lotlens.functions.text import (attribute, element_inner, has_element, html_text,
+from lotlens.functions.text import (attribute, element_inner, html_text,
                                     opening_tag)
 
 ITEM_URL_PREFIX = "https://auction.example.net/lot/"

@@ -37,26 +37,6 @@ def scan_table(spark: SparkSession, path: str, table: str,
     return df.select(*cols) if cols is not None else df
 
 
-def write_state(df: DataFrame, path: str, mode: str = "error",
-                partition_by: list[str] | None = None) -> str:
-    """Write one table state as Parquet (bulk file commit) and return its path."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
-                     mode: str = "error") -> DataFrame:
-    """Write a state and return a DataFrame over the written files.
-
-    Reading back cuts the lineage, so later stages start from stored files.
-    """
-    write_state(df, path, mode)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Structured Streaming source over the Parquet files arriving in ``folder``.
