@@ -72,7 +72,7 @@ def deal_candidates(history: DataFrame) -> DataFrame:
 
 def _with_ids(candidates: DataFrame, deals: DataFrame) -> DataFrame:
     ordered = next_ids(candidates, ["fetched_at", "item_url", "pos"], max_id(deals),
-                       coarse=F.to_date("fetched_at"))
+                       coarse=F.date_trunc("hour", "fetched_at"))
     return ordered.select("id", "item_url", "deal_ts", "quantity", "price", "enchant_level",
                           "row_color",
                           F.lit(None).cast("string").alias("name"))
