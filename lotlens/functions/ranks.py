@@ -58,20 +58,23 @@ def rank_select(df: DataFrame, keys: Sequence[str], value: str,
                 rank_of: Callable[[Column], Column], out: str = "value",
                 n_col: str | None = "n", bucket: Callable[[Column], Column] | None = None,
                 keep: Callable[[Column], Column] | None = None,
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, any_flag: str | None = None) -> DataFrame:
     """Per group: the value at ascending 1-based rank ``rank_of(n)``.
 
     ``bucket`` maps values to a monotone coarse key (default: ``value_bucket``
     for numbers); ``keep(n)`` may drop groups, e.g. those with too few rows.
     ``weight`` names a column of row multiplicities for pre-aggregated input.
+    ``any_flag`` names a boolean column: only groups with at least one true
+    row are returned (checked on the bucket table, without a join).
     """
     keys = list(keys)
     bucket = bucket or value_bucket
     vc = (df.where(F.col(value).isNotNull())
           .groupBy(*keys, value)
-          .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c"))
+          .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c"),
+               (F.max(F.col(any_flag)) if any_flag else F.lit(True)).alias("_flag"))
           .withColumn("_b", bucket(F.col(value))))
-    bc = vc.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    bc = vc.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.max("_flag").alias("_flag"))
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     bc = (bc.withColumn("_n", F.sum("_bc").over(by_key))
@@ -79,9 +82,11 @@ def rank_select(df: DataFrame, keys: Sequence[str], value: str,
           .withColumn("_r", rank_of(F.col("_n"))))
     if keep is not None:
         bc = bc.where(keep(F.col("_n")))
+    if any_flag:
+        bc = bc.withColumn("_any", F.max("_flag").over(by_key)).where("_any").drop("_any")
     target = (bc.where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_bc") < F.col("_r")))
               .select(*keys, "_b", "_n", (F.col("_r") - (F.col("_cum") - F.col("_bc"))).alias("_r2")))
-    cand = vc.join(target, on=keys + ["_b"], how="inner")
+    cand = vc.drop("_flag").join(target, on=keys + ["_b"], how="inner")
     inner = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_cum2", F.sum("_c").over(inner))
     res = cand.where((F.col("_cum2") >= F.col("_r2")) & (F.col("_cum2") - F.col("_c") < F.col("_r2")))

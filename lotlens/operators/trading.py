@@ -59,13 +59,15 @@ def rolling_percentile(valid: DataFrame, p: float = 0.9, hours: int = 24) -> Dat
     """
     hist = (valid.withColumn("hour", _hour()).groupBy("item_url", "hour", "unit_price")
             .agg(F.count(F.lit(1)).alias("_c")))
-    active = hist.select("item_url", "hour").distinct()
-    spread = hist.select("item_url", "unit_price", "_c", F.explode(F.sequence(
+    spread = hist.select("item_url", "unit_price", "_c", F.posexplode(F.sequence(
         F.col("hour"), F.col("hour") + F.expr(f"INTERVAL {hours - 1} HOURS"),
-        F.expr("INTERVAL 1 HOUR"))).alias("out_hour"))
-    spread = spread.join(active.withColumnRenamed("hour", "out_hour"), ["item_url", "out_hour"], "left_semi")
+        F.expr("INTERVAL 1 HOUR"))).alias("_k", "out_hour"))
+    # An output hour is kept only if the item traded in it (some histogram row
+    # lands there at offset 0); the flag rides along the bucket table instead
+    # of a join of the expanded rows against the set of traded hours.
+    spread = spread.withColumn("_active", F.col("_k") == 0)
     r = rank_select(spread, ["item_url", "out_hour"], "unit_price", lambda n: rank_at(n, p),
-                    out="p90", n_col="n_deals", weight="_c")
+                    out="p90", n_col="n_deals", weight="_c", any_flag="_active")
     return r.select("item_url", F.col("out_hour").alias("hour"), "n_deals", "p90")
 
 

@@ -21,12 +21,14 @@ SESSION_DEFAULTS = {
 }
 
 
-# Joins broadcast a side only after measuring it: the planner's static size
-# estimate (from compressed Parquet bytes) is switched off, while AQE may
-# still broadcast a side whose measured shuffle output is under 10 MB.
-# Explicit broadcasts remain only for one-row frames.
+# Broadcast policy. The planner's static size estimate comes from compressed
+# Parquet bytes and can be several times too small, so it may only broadcast
+# sides estimated under 1 MB (fixed-size dimensions such as the colour table
+# or a watchlist). Larger sides are broadcast only by AQE, after their
+# shuffle output has been measured under 10 MB. Explicit broadcasts are
+# limited to one-row frames.
 JOB_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
