@@ -3,8 +3,7 @@
 For every item the report answers: what did it sell for over the last day
 (nearest-rank percentile of unit prices), in what lot size does it sell at
 that price, and is the current ask below ``factor`` times that price?
-The reference application ran this once per watched item; here one plan
-runs it for every item, keyed by ``item_url``.
+One plan computes it for every item at once, keyed by ``item_url``.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """The refresh cycle: bring stale watched items up to date from captured pages,
 store their new deals and asks, then report buy signals for all watched items.
 
-The reference application did this item by item against a live browser;
-here one plan handles every watched item from a table of captures.
+One plan handles every watched item at once, reading a table of captured
+pages instead of visiting pages item by item.
 """
 
 from __future__ import annotations
