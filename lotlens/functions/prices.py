@@ -10,7 +10,7 @@ def lenient_price(text: Column) -> tuple[Column, Column]:
     """Current parser: (price, price_ok).
 
     Commas become dots, everything but ASCII digits and dots is deleted, the
-    rest parsed as a number. The sign is lost. Failure keeps the historical
+    rest parsed as a number. The sign is lost. Failure gives the stored
     price 0 and sets ``price_ok`` false so callers can reject the row.
     """
     rest = F.regexp_replace(F.translate(text, ",", "."), r"[^0-9.]", "")
