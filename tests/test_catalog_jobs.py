@@ -87,3 +87,35 @@ def test_refresh_cycle_writes_its_tables(spark, sf001):
     assert ids == list(range(start + 1, start + 1 + len(ids)))
     appended = spark.read.parquet(os.path.join(run, "deals"))
     assert appended.count() == len(ids)
+
+
+def test_refresh_cycle_appends_exactly_the_new_sales(spark, odd):
+    import datetime as dt
+    as_of = dt.datetime(2026, 12, 2)
+    items = read_table(spark, odd, "market_items").collect()
+    watch = {r.name for r in read_table(spark, odd, "watchlist").collect()}
+    stale = {i.url for i in items if i.name in watch
+             and (i.last_updated is None or i.last_updated <= as_of - dt.timedelta(minutes=60))}
+    deals = read_table(spark, odd, "deals").collect()
+    stored = {(d.item_url, d.deal_ts, d.price) for d in deals}
+    marks = {}
+    for d in deals:
+        marks[d.item_url] = max(marks.get(d.item_url, d.deal_ts), d.deal_ts)
+    caps = {(r.url, r.fetched_at): r.html for r in read_table(spark, odd, "item_pages").collect()}
+    cands = []
+    for (url, t), html in sorted(caps.items(), key=lambda kv: (kv[0][1], kv[0][0])):
+        if url not in stale or t > as_of or H.status(html) != "ok":
+            continue
+        for pos, (info, price_text, style) in enumerate(H.history(H.parse(html)), start=1):
+            ts, qty, lvl, status = R.deal_info(info)
+            price, ok = R.lenient_price(price_text)
+            if status == "ok" and ok and (url not in marks or ts >= marks[url]):
+                cands.append(((t, url, pos), (url, ts, price), qty))
+    seen, want = set(), []
+    for order, key, qty in sorted(cands):
+        if key not in stored and key not in seen:
+            seen.add(key)
+            want.append((*key, qty))
+    assert want
+    got = refresh.refresh_cycle(spark, odd).orderBy("id").collect()
+    assert [(r.item_url, r.deal_ts, r.price, r.quantity) for r in got] == want
