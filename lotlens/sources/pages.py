@@ -62,19 +62,22 @@ def is_throttled(html: Column) -> Column:
     return style_shown | class_shown
 
 
-def page_status(html: Column) -> Column:
+def status_of(throttled: Column, ask: Column, n_rows: Column) -> Column:
     """'throttled', 'no_quote', 'no_history' or 'ok': the first that applies."""
-    text = ask_text(html)
-    no_quote = text.isNull() | (text == "")
-    no_history = F.coalesce(F.size(history_rows(html)) == 0, F.lit(True))
-    return (F.when(is_throttled(html), "throttled").when(no_quote, "no_quote")
+    no_quote = ask.isNull() | (ask == "")
+    no_history = F.coalesce(n_rows == 0, F.lit(True))
+    return (F.when(throttled, "throttled").when(no_quote, "no_quote")
             .when(no_history, "no_history").otherwise("ok"))
 
 
+def page_status(html: Column) -> Column:
+    """Status of a page from its HTML (see ``status_of``)."""
+    return status_of(is_throttled(html), ask_text(html), F.size(history_rows(html)))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Status of each distinct capture (url, fetched_at)."""
-    return (pages.select("url", "fetched_at", page_status(F.col("html")).alias("status"))
-            .dropDuplicates(["url", "fetched_at"]))
+    return parse_captures(pages).select("url", "fetched_at", "status")
 
 
 def extract_quotes(pages: DataFrame) -> DataFrame:
@@ -131,8 +134,13 @@ def parse_captures(pages: DataFrame, distinct: bool = True) -> DataFrame:
     rows = F.transform(history_rows(html), lambda r: F.struct(
         html_text(r["cells"][0]).alias("info_text"), html_text(r["cells"][1]).alias("price_text"),
         attribute(r["attrs"][0], "style").alias("style")))
-    parsed = pages.select("url", "fetched_at", page_status(html).alias("status"),
-                          ask_text(html).alias("ask_text"), rows.alias("rows"))
+    # Ask and rows are computed once; the status derives from them, so the
+    # page regexes do not run a second time inside the status expression.
+    parts = pages.select("url", "fetched_at", is_throttled(html).alias("_thr"),
+                         ask_text(html).alias("ask_text"), rows.alias("rows"))
+    parsed = parts.select("url", "fetched_at",
+                          status_of(F.col("_thr"), F.col("ask_text"), F.size("rows")).alias("status"),
+                          "ask_text", "rows")
     return parsed.dropDuplicates(["url", "fetched_at"]) if distinct else parsed
 
 
