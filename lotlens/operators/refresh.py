@@ -68,3 +68,25 @@ def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlis
     watched_items = next_items.join(watched.select("url"), "url", "left_semi")
     signals = M.buy_signals(watched_items, all_deals, as_of, p, factor)
     return RefreshResult(new_deals, next_items, signals, M.render_report(signals))
+
+
+def refresh_worklist(items: DataFrame, pages: DataFrame, watchlist: DataFrame, as_of,
+                     minutes: int = M.STALE_MINUTES) -> DataFrame:
+    """Per watched item: is it due, its latest 'ok' capture at or before
+    ``as_of``, and whether the refresh will update it (due and captured ok).
+
+    Columns: url, name, last_updated, stale, n_ok_captures, latest_ok_capture,
+    will_refresh. Items that are due without an ok capture stay stale.
+    """
+    watched = items.join(M.select_watchlist(items, watchlist).select("url"), "url", "left_semi")
+    stale = M.select_stale_items(watched, as_of, minutes).select("url", F.lit(True).alias("_stale"))
+    ok = (P.classify_pages(pages.where(F.col("fetched_at") <= ts_lit(as_of)).join(watched.select("url"),
+                                                                                  "url", "left_semi"))
+          .where(F.col("status") == "ok")
+          .groupBy("url").agg(F.count(F.lit(1)).alias("n_ok_captures"),
+                              F.max("fetched_at").alias("latest_ok_capture")))
+    j = watched.select("url", "name", "last_updated").join(stale, "url", "left").join(ok, "url", "left")
+    is_stale = F.coalesce(F.col("_stale"), F.lit(False))
+    n_ok = F.coalesce(F.col("n_ok_captures"), F.lit(0)).cast("long")
+    return j.select("url", "name", "last_updated", is_stale.alias("stale"), n_ok.alias("n_ok_captures"),
+                    "latest_ok_capture", (is_stale & (n_ok > 0)).alias("will_refresh"))

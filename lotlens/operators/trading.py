@@ -286,3 +286,16 @@ def daily_turnover_rollup(valid: DataFrame) -> DataFrame:
                                         F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "item_day").when(F.col("_g") == 1, "day").otherwise("total")
     return r.select(level.alias("level"), "day", "item_url", "n_deals", "units", "turnover")
+
+
+def signal_changes(history: DataFrame) -> DataFrame:
+    """Captures at which an item's buy signal differs from its previous capture.
+
+    ``history`` is ``signal_history``; the previous capture is found per url
+    (captures per item are few) in fetched_at order.
+    """
+    w = Window.partitionBy("url").orderBy("fetched_at")
+    h = history.withColumn("previous_signal", F.lag("signal").over(w)) \
+        .withColumn("previous_fetched_at", F.lag("fetched_at").over(w))
+    return h.where(F.col("previous_signal").isNotNull() & (F.col("signal") != F.col("previous_signal"))) \
+        .select("url", "fetched_at", "previous_fetched_at", "previous_signal", "signal", "ask", "buy_below")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators.market import render_report
 from lotlens.operators.refresh import refresh_cycle as run_refresh
+from lotlens.operators.refresh import refresh_worklist as worklist
 from lotlens.plans.context import AS_OF_PAGES, Tables
 from lotlens.sources.store import TableStore
 
@@ -28,3 +29,9 @@ def refresh_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = store.write_state(render_report(signals), "lines")
     store.write_text(lines.orderBy("name", "url").select("line"), "report")
     return new_deals
+
+
+def refresh_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watched items, whether each is due, and whether a refresh now would update it."""
+    t = Tables(spark, base_dir)
+    return worklist(t.items, t.item_pages, t.watchlist, AS_OF_PAGES)

@@ -111,3 +111,8 @@ def item_price_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def next_day_price_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return ML.next_day_price_forecast(t.items, _valid(t), AS_OF)
+
+
+def signal_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Captures where an item's back-tested signal flipped since its previous capture."""
+    return TR.signal_changes(signal_history(spark, base_dir))

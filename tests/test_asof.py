@@ -62,3 +62,16 @@ def test_signal_history_brute_force(spark, request, folder):
         pct = window[min(max(math.ceil(round(n * 0.9, 12)), 1), n) - 1]
         assert g.percentile_price == pct
         assert g.signal == ("BUY" if a.price < pct * 0.9 else "WAIT")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_signal_changes(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    hist = sorted((r.url, r.fetched_at, r.signal) for r in trading.signal_history(spark, base).collect())
+    want = set()
+    for (u0, t0, s0), (u1, t1, s1) in zip(hist, hist[1:]):
+        if u0 == u1 and s0 != s1:
+            want.add((u1, t1, t0, s0, s1))
+    got = {(r.url, r.fetched_at, r.previous_fetched_at, r.previous_signal, r.signal)
+           for r in trading.signal_changes(spark, base).collect()}
+    assert got == want

@@ -119,3 +119,19 @@ def test_refresh_cycle_appends_exactly_the_new_sales(spark, odd):
     assert want
     got = refresh.refresh_cycle(spark, odd).orderBy("id").collect()
     assert [(r.item_url, r.deal_ts, r.price, r.quantity) for r in got] == want
+
+
+def test_refresh_worklist(spark, odd):
+    import datetime as dt
+    as_of = dt.datetime(2026, 12, 2)
+    watch = {r.name for r in read_table(spark, odd, "watchlist").collect()}
+    items = [i for i in read_table(spark, odd, "market_items").collect() if i.name in watch]
+    caps = {(r.url, r.fetched_at): r.html for r in read_table(spark, odd, "item_pages").collect()}
+    got = {r.url: r for r in refresh.refresh_worklist(spark, odd).collect()}
+    assert set(got) == {i.url for i in items}
+    for i in items:
+        ok = [t for (u, t), h in caps.items() if u == i.url and t <= as_of and H.status(h) == "ok"]
+        stale = i.last_updated is None or i.last_updated <= as_of - dt.timedelta(minutes=60)
+        g = got[i.url]
+        assert (g.stale, g.n_ok_captures, g.latest_ok_capture, g.will_refresh) == \
+            (stale, len(ok), max(ok) if ok else None, stale and bool(ok))
