@@ -91,15 +91,7 @@ def extract_quotes(pages: DataFrame) -> DataFrame:
 
 def extract_deal_rows(pages: DataFrame) -> DataFrame:
     """History rows of each distinct capture, in page order (pos is 1-based)."""
-    per_page = pages.select(F.col("url").alias("item_url"), "fetched_at",
-                            history_rows(F.col("html")).alias("_rows"))
-    rows = per_page.select("item_url", "fetched_at", F.posexplode("_rows").alias("_p", "_row"))
-    out = rows.select(
-        "item_url", "fetched_at", (F.col("_p") + 1).cast("int").alias("pos"),
-        html_text(F.col("_row.cells")[0]).alias("info_text"),
-        html_text(F.col("_row.cells")[1]).alias("price_text"),
-        attribute(F.col("_row.attrs")[0], "style").alias("style"))
-    return out.dropDuplicates(["item_url", "fetched_at", "pos"])
+    return history_from(parse_captures(pages)).drop("status")
 
 
 def extract_catalog(pages: DataFrame, url_prefix: str = ITEM_URL_PREFIX) -> DataFrame:
