@@ -76,8 +76,16 @@ def page_status(html: Column) -> Column:
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Status of each distinct capture (url, fetched_at)."""
-    return parse_captures(pages).select("url", "fetched_at", "status")
+    """Status of each distinct capture (url, fetched_at).
+
+    Only the three status inputs are computed (each once), and repeated
+    captures are dropped on the small (url, fetched_at, status) rows.
+    """
+    html = F.col("html")
+    parts = pages.select("url", "fetched_at", is_throttled(html).alias("_thr"),
+                         ask_text(html).alias("_ask"), F.size(history_rows(html)).alias("_n"))
+    return (parts.select("url", "fetched_at", status_of(F.col("_thr"), F.col("_ask"), F.col("_n")).alias("status"))
+            .dropDuplicates(["url", "fetched_at"]))
 
 
 def extract_quotes(pages: DataFrame) -> DataFrame:
