@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import mixing, page_archive, quality_rules, sharding
+from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, quality_model, quality_rules,
+                         sharding)
 from lotlens.llm.common import read
 from lotlens.session import run_folder
 
 
+def _in_fold(folds: int, fold: int):
+    """Whether a document belongs to one of ``folds`` fixed parts of the corpus."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix with weighted sources takes."""
     return mixing.mix_sizes(read(spark, base_dir, "documents", "doc_id", "text", "source"))
@@ -37,3 +43,35 @@ def shard_placement(spark: SparkSession, base_dir: str) -> DataFrame:
     """The output shard of each document."""
     return sharding.assign_shards(read(spark, base_dir, "documents", "doc_id", "text")).select(
         "doc_id", "slot", "shard")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence names and notices in each document, exact and with small edits."""
+    return licenses.summarize(licenses.find_licenses(read(spark, base_dir, "documents", "doc_id", "text")))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out of training."""
+    docs = read(spark, base_dir, "documents", "doc_id", "text")
+    labels = read(spark, base_dir, "labels", "doc_id", "quality").dropDuplicates(["doc_id"])
+    model = quality_model.train(docs.join(labels, "doc_id").filter(~_in_fold(5, 0)))
+    return quality_model.score(docs, model).select(
+        "doc_id", _in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in each document, and how many of its words they hit."""
+    found = decontaminate.find_items(read(spark, base_dir, "documents", "doc_id", "text"),
+                                     read(spark, base_dir, "benchmark", "item_id", "text"))
+    return found.select("doc_id", "n_words", decontaminate.n_hit().alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (decontaminate.n_hit() > 0).alias("contaminated"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document; a quarter of the corpus is held out of training."""
+    docs = read(spark, base_dir, "documents", "doc_id", "text", "lang")
+    model = language_id.train(docs.filter(~_in_fold(4, 2)))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score")
