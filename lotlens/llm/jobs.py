@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, quality_model, quality_rules,
                          sharding)
+from lotlens.llm import similar_documents as similarity
 from lotlens.llm.common import read
 from lotlens.session import run_folder
 
@@ -75,3 +76,8 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_id.train(docs.filter(~_in_fold(4, 2)))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share most of their 4-word shingles."""
+    return similarity.similar_groups(read(spark, base_dir, "documents", "doc_id", "text"))
