@@ -45,6 +45,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def wrapped(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` as one column beside the named ones, so that added names cannot clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row__"), *columns)
+
+
+def unwrapped(df: DataFrame, docs: DataFrame, text: str | None = None) -> DataFrame:
+    """The columns of ``docs`` from rows made by :func:`wrapped`.
+
+    ``text`` names a column that holds a new text; n_chars then follows it.
+    """
+    new = {"text": F.col(text), "n_chars": F.coalesce(F.length(text).cast("long"), F.col("row__.n_chars"))} \
+        if text and "n_chars" in docs.columns else {"text": F.col(text)} if text else {}
+    return df.select(*[new.get(c, F.col(f"row__.`{c}`")).alias(c) for c in docs.columns])
+
+
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import PLAIN_BYTES, stored, with_text_columns
+from lotlens.llm.common import PLAIN_BYTES, stored, unwrapped, with_text_columns, wrapped
 from lotlens.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 10
@@ -149,10 +149,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_s
 
     A document loses the words that are hit, with what stands between them;
     one with more than ``max_share`` of its words hit is removed. Others stay
-    as they are. Columns and their order are those of ``docs``.
+    as they are. Columns are those of ``docs``; n_chars follows the text.
     """
-    found = find_items(docs.withColumn("__doc", F.struct(*[F.col(f"`{c}`") for c in docs.columns])).select(
-        "__doc", "text"), items, window)
+    found = find_items(wrapped(docs, "text"), items, window)
     kept = found.filter(n_hit() <= max_share * F.col("n_words"))
-    cut = with_text_columns(kept, _cut, "clean string", ("text", "hits"))
-    return cut.select(*[F.col("clean").alias(c) if c == "text" else F.col(f"__doc.`{c}`") for c in docs.columns])
+    return unwrapped(with_text_columns(kept, _cut, "clean string", ("text", "hits")), docs, "clean")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, quality_model, quality_rules,
                          sharding)
+from lotlens.llm import repeated_passages as passages
 from lotlens.llm import similar_documents as similarity
 from lotlens.llm.common import read
 from lotlens.session import run_folder
@@ -81,3 +82,9 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share most of their 4-word shingles."""
     return similarity.similar_groups(read(spark, base_dir, "documents", "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document when passages that stand earlier are removed."""
+    return passages.remove_repeats(read(spark, base_dir, "documents", "doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

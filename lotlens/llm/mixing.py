@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import stored, word_count
+from lotlens.llm.common import WORD, stored, unwrapped, word_count, wrapped
 from lotlens.llm.permute import permuted
 
 BLOCK_WORDS = 256
@@ -179,3 +179,24 @@ def mix_sizes(docs: DataFrame, block_words: int = BLOCK_WORDS,
     found = rows.join(taken, ["key", "start"], "left").join(targets, "key")
     got = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
     return found.select("doc_id", "size", "source_size", "target", got.cast("long").alias("taken"))
+
+
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """The mix as rows of ``docs``: one row for each pass that takes words of a document.
+
+    A pass over the whole document keeps its text. A part of it becomes the
+    words taken, joined by one space. Documents without words are not in the
+    mix. Columns are those of ``docs``; n_chars follows the text.
+    """
+    # Row numbers tell repeated rows apart; written, so that they stay the same.
+    kept = stored(wrapped(docs, "text", "source").withColumn("row_id", F.monotonically_increasing_id()), "mixing-documents")
+    rows = stored(packed(kept.select(F.col("row_id").alias("doc_id"), "text", "source")), "mixing-rows")
+    pieces = mixed_pieces(rows, stored(source_targets(rows), "mixing-targets"), block_words, shard_blocks)
+    taken = pieces.groupBy("key", "start", "size", "pass").agg(
+        F.sum(F.col("hi") - F.col("lo")).alias("taken"), F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("parts"))
+    taken = taken.join(rows.filter("size > 0").select("key", "start", F.col("doc_id").alias("row_id")), ["key", "start"])
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
+        words, (p["lo"] + 1).cast("int"), (p["hi"] - p["lo"]).cast("int")))), " ")
+    mixed = kept.join(taken, "row_id").withColumn("mixed", F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(some))
+    return unwrapped(mixed, docs, "mixed")
