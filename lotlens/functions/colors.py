@@ -13,7 +13,7 @@ def color_strip(style: Column) -> Column:
 
 def color_first(style: Column) -> Column:
     """Older mode: value of the first CSS declaration; NULL without ':'."""
-    after = F.substring_index(F.substring(style, F.instr(style, ":") + 1, 1 << 30), ";", 1)
+    after = F.substring_index(style.substr(F.instr(style, ":") + 1, F.length(style)), ";", 1)
     return F.when(F.instr(style, ":") > 0, F.trim(after))
 
 
@@ -27,5 +27,5 @@ def repair_color(row_color: Column) -> Column:
 def normalized_color(row_color: Column) -> Column:
     """Colour value for tier lookup: trimmed, CSS wrapper removed if present."""
     t = F.trim(row_color)
-    inner = F.trim(F.substring_index(F.substring(t, F.instr(t, ":") + 1, 1 << 30), ";", 1))
+    inner = F.trim(F.substring_index(t.substr(F.instr(t, ":") + 1, F.length(t)), ";", 1))
     return F.when(t.rlike(r"^(?i)color:"), inner).otherwise(t)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The date cell pattern of the site: day-first date and time with one comma
-# and one space, then optionally one suffix, 'x' + lot size or '+' + level.
-DEAL_INFO_PATTERN = r"(\d{2}\.\d{2}\.\d{4}, \d{2}:\d{2}:\d{2})(?:\s*(x\d+|\+\d+))?"
+# A deal's time as the site writes it: day first, one comma, one space.
+DEAL_TIME = r"[0-9]{2}[.][0-9]{2}[.][0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}"
 DEAL_TS_FORMAT = "dd.MM.yyyy, HH:mm:ss"
 # Times stored for rows that could not be read: no date found, and impossible date.
 NO_MATCH_TS = "2025-01-01 00:00:00"
 BAD_DATE_TS = "1970-01-01 00:00:00"
 
-_ASCII_PATTERN = DEAL_INFO_PATTERN.replace(r"\d", "[0-9]").replace(r"\s", r"[ \t\n\x0B\f\r]")
+# White space before a suffix, no-break and other Unicode spaces included.
+_LEADING_SPACE = r"^[\s\x85\p{Z}]+"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -27,11 +27,12 @@ def deal_info(info_text: Column) -> Column:
     Sentinels mark rows that were not read ('no_match' and 'bad_date'); a
     suffix too large for an int gives 'bad_suffix' and keeps the time.
     """
-    matched = info_text.rlike(_ASCII_PATTERN)
-    date_text = F.regexp_extract(info_text, _ASCII_PATTERN, 1)
-    suffix = F.regexp_extract(info_text, _ASCII_PATTERN, 2)
+    date_text = F.regexp_substr(info_text, F.lit(DEAL_TIME))
+    matched = date_text.isNotNull()
     ts = parse_day_first(date_text)
-    number = F.substring(suffix, 2, 64).try_cast("int")
+    after = info_text.substr(F.instr(info_text, date_text) + F.length(date_text), F.length(info_text))
+    suffix = F.regexp_extract(F.regexp_replace(after, _LEADING_SPACE, ""), "^[x+][0-9]+", 0)
+    number = suffix.substr(F.lit(2), F.length(suffix)).try_cast("int")
     is_qty = suffix.startswith("x")
     is_lvl = suffix.startswith("+")
     bad_suffix = (suffix != "") & number.isNull()
@@ -50,5 +51,5 @@ def deal_info(info_text: Column) -> Column:
 def is_plain_deal_time(info_text: Column) -> Column:
     """True when the trimmed cell is exactly one valid day-first time."""
     t = F.trim(info_text)
-    return t.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}$") & \
+    return t.rlike(rf"\A{DEAL_TIME}\z") & \
         parse_day_first(t).isNotNull()

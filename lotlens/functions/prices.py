@@ -21,7 +21,7 @@ def lenient_price(text: Column) -> tuple[Column, Column]:
 
 
 # Strict form: an optional sign, digits, at most one decimal point.
-_STRICT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_STRICT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def strict_price(text: Column) -> tuple[Column, Column]:

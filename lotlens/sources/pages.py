@@ -1,100 +1,59 @@
 """Captured auction pages as tables: catalog entries, asks, history rows, status.
 
-Pages arrive as rendered HTML snapshots (``url, html, fetched_at``). All
-extraction is narrow (per row, JVM regex functions inside codegen); the only
-shuffle is dropping repeated captures of the same (url, fetched_at), done on
-the small extracted columns rather than on the HTML itself.
+Pages arrive as rendered HTML snapshots (``url, html, fetched_at``). Each page
+is parsed once, in Arrow batches, by a parser that follows the element
+structure. The only shuffle drops repeated captures of the same (url,
+fetched_at), on the small extracted columns rather than on the HTML itself.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
+from lotlens.functions.markup import CatalogPage, ItemPage
 from lotlens.functions.prices import lenient_price
-from lotlens.functions.text import (attribute, element_inner, html_text,
-                                    opening_tag)
 
 ITEM_URL_PREFIX = "https://auction.example.net/lot/"
 
-# Element ids and classes of the auction site's markup.
-ASK_ID = "tempMinPrice"
-WAIT_MODAL_ID = "modelWaitRequest"
-HISTORY_ID = "contentHistoryLoots"
-CATALOG_ITEM_CLASS = "contentItem"
-CATALOG_NAME_CLASS = "nameItemText"
+HISTORY_ROW = T.StructType([T.StructField(c, T.StringType()) for c in ("info_text", "price_text", "style")])
+ITEM_PAGE = T.StructType([T.StructField("throttled", T.BooleanType()), T.StructField("ask_text", T.StringType()),
+                          T.StructField("rows", T.ArrayType(HISTORY_ROW))])
+CATALOG_ENTRY = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("item_id", T.StringType()),
+                              T.StructField("name", T.StringType())])
 
-_TR = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-_TD = r"(?is)<td\b([^>]*)>(.*?)</td\s*>"
 
+@pandas_udf(ITEM_PAGE)
+def item_page(html: pd.Series) -> pd.DataFrame:
+    """What an item page says; NULL html is an empty page."""
+    return pd.DataFrame([ItemPage(page).record() for page in html], columns=["throttled", "ask_text", "rows"])
 
-def _class_tag(cls: str) -> str:
-    return (r"<([a-z][a-z0-9]*)\b([^>]*[\s\"']class\s*=\s*[\"'][^\"']*\b" + cls
-            + r"\b[^\"']*[\"'][^>]*)>")
 
-
-_CATALOG_ITEM = (r"(?is)" + _class_tag(CATALOG_ITEM_CLASS) + r"(.*?)(?="
-                 + _class_tag(CATALOG_ITEM_CLASS).replace("(", "(?:") + r"|$)")
-_CATALOG_NAME = r"(?is)" + _class_tag(CATALOG_NAME_CLASS) + r"(.*?)</\1\s*>"
-_SELECT_ITEM = r"selectItem\(\s*['\"]([^'\"]*)['\"]\s*\)"
-
-
-def history_rows(html: Column) -> Column:
-    """Array of struct(attrs, cells) for each history tr with at least two td."""
-    body = element_inner(html, HISTORY_ID)
-    rows = F.regexp_extract_all(body, F.lit(_TR), 1)
-    parsed = F.transform(rows, lambda r: F.struct(
-        F.regexp_extract_all(r, F.lit(_TD), 1).alias("attrs"),
-        F.regexp_extract_all(r, F.lit(_TD), 2).alias("cells")))
-    return F.filter(parsed, lambda x: F.size(x["cells"]) >= 2)
-
-
-def ask_text(html: Column) -> Column:
-    """Visible text of the lowest-ask element; NULL when absent."""
-    return html_text(element_inner(html, ASK_ID))
-
-
-def is_throttled(html: Column) -> Column:
-    """The throttling modal is shown: inline display: block or class 'show'."""
-    tag = opening_tag(html, WAIT_MODAL_ID)
-    style_shown = F.coalesce(attribute(tag, "style").rlike(r"(?i)display\s*:\s*block"), F.lit(False))
-    class_shown = F.coalesce(attribute(tag, "class").rlike(r"(^|\s)show(\s|$)"), F.lit(False))
-    return style_shown | class_shown
+@pandas_udf(T.ArrayType(CATALOG_ENTRY))
+def catalog_page(html: pd.Series) -> pd.Series:
+    """The items that a catalog page lists."""
+    return pd.Series([CatalogPage(page).record() for page in html], dtype=object)
 
 
 def status_of(throttled: Column, ask: Column, n_rows: Column) -> Column:
     """'throttled', 'no_quote', 'no_history' or 'ok': the first that applies."""
     no_quote = ask.isNull() | (ask == "")
-    no_history = F.coalesce(n_rows == 0, F.lit(True))
+    no_history = ~F.coalesce(n_rows > 0, F.lit(False))
     return (F.when(throttled, "throttled").when(no_quote, "no_quote")
             .when(no_history, "no_history").otherwise("ok"))
 
 
-def page_status(html: Column) -> Column:
-    """Status of a page from its HTML (see ``status_of``)."""
-    return status_of(is_throttled(html), ask_text(html), F.size(history_rows(html)))
-
-
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Status of each distinct capture (url, fetched_at).
-
-    Only the three status inputs are computed (each once), and repeated
-    captures are dropped on the small (url, fetched_at, status) rows.
-    """
-    html = F.col("html")
-    parts = pages.select("url", "fetched_at", is_throttled(html).alias("_thr"),
-                         ask_text(html).alias("_ask"), F.size(history_rows(html)).alias("_n"))
-    return (parts.select("url", "fetched_at", status_of(F.col("_thr"), F.col("_ask"), F.col("_n")).alias("status"))
-            .dropDuplicates(["url", "fetched_at"]))
+    """Status of each distinct capture (url, fetched_at)."""
+    return parse_captures(pages).select("url", "fetched_at", "status")
 
 
 def extract_quotes(pages: DataFrame) -> DataFrame:
     """Lowest-ask text of each distinct capture with a non-empty ask, priced leniently."""
-    q = (pages.select("url", "fetched_at", ask_text(F.col("html")).alias("ask_text"))
-         .where(F.col("ask_text") != "")
-         .dropDuplicates(["url", "fetched_at"]))
-    price, ok = lenient_price(F.col("ask_text"))
-    return q.select("url", "fetched_at", "ask_text", price.alias("price"), ok.alias("price_ok"))
+    return quotes_from(parse_captures(pages)).drop("status")
 
 
 def extract_deal_rows(pages: DataFrame) -> DataFrame:
@@ -108,17 +67,8 @@ def extract_catalog(pages: DataFrame, url_prefix: str = ITEM_URL_PREFIX) -> Data
     One row per listed element with a ``selectItem('<id>')`` argument; pos is
     the element's 1-based position on its page.
     """
-    tags = F.regexp_extract_all(F.col("html"), F.lit(_CATALOG_ITEM), 2)
-    bodies = F.regexp_extract_all(F.col("html"), F.lit(_CATALOG_ITEM), 3)
-    entries = F.arrays_zip(tags.alias("tag"), bodies.alias("body"))
-    e = pages.select(F.col("url").alias("page_url"), "fetched_at",
-                     F.posexplode(entries).alias("_p", "_e"))
-    item_id = F.regexp_extract(F.col("_e.tag"), _SELECT_ITEM, 1)
-    name = html_text(F.regexp_extract(F.col("_e.body"), _CATALOG_NAME, 3))
-    return (e.where(F.col("_e.tag").rlike(_SELECT_ITEM))
-            .select("page_url", "fetched_at", (F.col("_p") + 1).cast("int").alias("pos"),
-                    item_id.alias("item_id"), name.alias("name"),
-                    F.concat(F.lit(url_prefix), item_id).alias("url")))
+    entries = pages.select(F.col("url").alias("page_url"), "fetched_at", F.inline(catalog_page("html")))
+    return entries.withColumn("url", F.concat(F.lit(url_prefix), "item_id"))
 
 
 def parse_captures(pages: DataFrame, distinct: bool = True) -> DataFrame:
@@ -130,17 +80,9 @@ def parse_captures(pages: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False`` keeps repeated captures (for streams, where later
     aggregation absorbs repeats and dedup state would grow forever).
     """
-    html = F.col("html")
-    rows = F.transform(history_rows(html), lambda r: F.struct(
-        html_text(r["cells"][0]).alias("info_text"), html_text(r["cells"][1]).alias("price_text"),
-        attribute(r["attrs"][0], "style").alias("style")))
-    # Ask and rows are computed once; the status derives from them, so the
-    # page regexes do not run a second time inside the status expression.
-    parts = pages.select("url", "fetched_at", is_throttled(html).alias("_thr"),
-                         ask_text(html).alias("ask_text"), rows.alias("rows"))
-    parsed = parts.select("url", "fetched_at",
-                          status_of(F.col("_thr"), F.col("ask_text"), F.size("rows")).alias("status"),
-                          "ask_text", "rows")
+    page = pages.select("url", "fetched_at", item_page("html").alias("page")).select("url", "fetched_at", "page.*")
+    parsed = page.select("url", "fetched_at", status_of(
+        F.col("throttled"), F.col("ask_text"), F.size("rows")).alias("status"), "ask_text", "rows")
     return parsed.dropDuplicates(["url", "fetched_at"]) if distinct else parsed
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotlens.operators.deals import DEAL_KEY, deal_candidates
 from lotlens.sources.tables import file_stream
 from lotlens.schemas import PAGES
-from lotlens.sources.pages import history_with_status, page_status
+from lotlens.sources.pages import history_with_status, parse_captures
 from lotlens.streaming.common import latest_per_key, write_batch
 
 SALE_COLUMNS = ["item_url", "deal_ts", "price", "quantity", "enchant_level", "row_color", "first_seen_at"]
@@ -29,8 +29,8 @@ def start_deal_ingest(spark: SparkSession, source_dir: str, stored_deals: DataFr
     out = out_dir.rstrip("/")
     pages = file_stream(spark, source_dir, PAGES, file_glob, max_files_per_trigger)
 
-    rejects = (pages.select("url", "fetched_at", page_status(F.col("html")).alias("status"))
-               .where(F.col("status") != "ok"))
+    rejects = (parse_captures(pages, distinct=False).where("status != 'ok'")
+               .select("url", "fetched_at", "status"))
     q_rej = (rejects.writeStream.format("parquet").option("path", f"{out}/rejects")
              .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
 

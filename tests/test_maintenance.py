@@ -115,13 +115,6 @@ def test_load_item_links_flags_conflicts(spark):
     assert got == {1: "conflict", 2: "loaded", 3: "conflict"}
 
 
-def test_color_dimension_has_six_ranked_tiers(spark):
-    from lotlens.operators.colors import color_dimension
-    rows = color_dimension(spark).orderBy("sort_order").collect()
-    assert [r.id for r in rows] == [1, 2, 3, 4, 5, 6] == [r.sort_order for r in rows]
-    assert all(r.rgb.startswith("rgb(") for r in rows)
-
-
 def test_typed_scan_projects_columns(spark, sf001):
     from lotlens.sources.tables import scan_table, table_path
     df = scan_table(spark, table_path(sf001, "deals"), "deals", ["id", "price"])

@@ -113,3 +113,37 @@ def test_stored_catalog_matches_html_parser(spark, request, folder):
 def test_history_with_status_is_computed_per_page(spark, made_up):
     rows = P.history_with_status(made_up).where(F.col("item_url") == "u/t1").collect()
     assert {r.status for r in rows} == {"throttled"} and len(rows) == 3
+
+
+# Made-up markup that browsers accept: no end tags or quotes, nesting, comments, sections.
+ODD_PAGE = """<!-- <span id="tempMinPrice">999</span> --><![if !IE]><div class=show id=modelWaitRequest>wait</div>
+<div id="tempMinPrice"><div>от</div> 120 ₽</div><table><tbody id=contentHistoryLoots>
+<tr><td style="color: red">30.01.2024, 23:10:00<td>6 000 ₽ &#9999999;
+<tr><td>one cell only
+<tr><td>31.01.2024, 23:10:00<td><table><tr><td>7</td></tr></table></table><p>after</p>"""
+
+
+def test_uneven_markup(spark):
+    df = spark.createDataFrame([("u/a", ODD_PAGE, T0), ("u/b", ODD_PAGE.replace("class=show", ""), T0)], PAGES)
+    parsed = {r.url: r for r in P.parse_captures(df).collect()}
+    assert parsed["u/a"].status == "throttled" and parsed["u/b"].status == "ok"
+    assert parsed["u/a"].ask_text == "от 120 ₽"
+    assert [(r.info_text, r.price_text, r.style) for r in parsed["u/a"].rows] == [
+        ("30.01.2024, 23:10:00", "6 000 ₽ \ufffd", "color: red"), ("31.01.2024, 23:10:00", "7", None)]
+
+
+def test_status_does_not_depend_on_ansi_mode(spark):
+    df = spark.createDataFrame([("u", '<b id="tempMinPrice">5</b>', T0)], PAGES)
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert P.classify_pages(df).first().status == "no_history"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_similar_class_is_no_catalog_item(spark):
+    page = '<div class="contentItem-old" onclick="selectItem(\'a\')"></div><div class=contentItem onclick="selectItem(\'b\')">'
+    rows = P.extract_catalog(spark.createDataFrame([("c", page, T0)], PAGES)).collect()
+    assert [(r.pos, r.item_id) for r in rows] == [(1, "b")]

@@ -12,7 +12,7 @@ from lotlens.functions.colors import color_first, color_strip, normalized_color,
 from lotlens.functions.deal_info import deal_info, is_plain_deal_time
 from lotlens.functions.money import format_rub
 from lotlens.functions.prices import lenient_price, strict_price
-from lotlens.functions.text import decode_entities, html_text
+from lotlens.functions.markup import ItemPage
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -95,7 +95,21 @@ def test_format_rub(spark, x, text):
     assert one_col(spark, [x], format_rub, "double") == [text]
 
 
-def test_entities(spark):
-    vals = ["a&amp;b", "&lt;x&gt;", "&#1046;&#x416;", "1&nbsp;2", "no entity", "&bogus; & x"]
-    assert one_col(spark, vals, decode_entities) == ["a&b", "<x>", "ЖЖ", "1 2", "no entity", "&bogus; & x"]
-    assert one_col(spark, [" <b>x5</b> "], html_text) == ["x5"]
+def test_entities():
+    vals = {"a&amp;b": "a&b", "&lt;x&gt;": "<x>", "&#1046;&#x416;": "ЖЖ", "1&nbsp;2": "1\u00a02", "no entity": "no entity",
+            "&bogus; & x": "&bogus; & x", " <b>x5</b> ": "x5", "&frac12;": "½", "&#9999999;": "\ufffd",
+            "&#0000000000052;": "4"}
+    for text, want in vals.items():
+        assert ItemPage(f"<i id=tempMinPrice>{text}</i>").record()["ask_text"] == want
+
+
+def test_suffix_after_any_space_and_of_any_length(spark):
+    time = "30.01.2024, 23:10:00"
+    rows = spark.createDataFrame([(f"{time}\u00a0x5",), (f"{time}x{'0' * 64}5",), (f"a {time} +7",)], "x string")
+    got = [(r[0].quantity, r[0].enchant_level, r[0].parse_status) for r in rows.select(deal_info(F.col("x"))).collect()]
+    assert got == [(5, 1, "ok"), (5, 1, "ok"), (1, 7, "ok")]
+
+
+def test_strict_price_rejects_a_final_newline(spark):
+    price, rejected = strict_price(F.col("x"))
+    assert spark.createDataFrame([("12\n₽",)], "x string").select(price, rejected).first()[1]

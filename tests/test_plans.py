@@ -1,5 +1,6 @@
 """Plan checks: the jobs stay on the JVM (no row-at-a-time Python UDFs), and
-the only Python inside tasks is the per-partition heavy-hitter summary."""
+Python inside tasks works on Arrow batches: the page parser and the
+per-partition heavy-hitter summary."""
 
 from __future__ import annotations
 
@@ -28,7 +29,7 @@ def jobs():
 def test_no_python_udfs(spark, sf001, name, fn):
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
-    if name not in PYTHON_ALLOWED:
+    if name not in PYTHON_ALLOWED and fn.__module__ != pages.__name__:
         assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
 
 
