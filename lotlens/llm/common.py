@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ PLAIN_BYTES = bytes(
 LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Texts handed to one Python call together, in bytes. A longer text goes alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, base_dir: str, table: str, *cols: str) -> DataFrame:
@@ -40,9 +41,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read the files instead of computing ``df`` again, also
     after executors were lost.
     """
-    path = run_folder(df.sparkSession, name)
+    spark, schema, path = df.sparkSession, df.schema, run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    # Spark deletes a finished step's shuffle files once the driver collects its
+    # garbage, which may come late; several steps' files would fill the disks.
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def wrapped(docs: DataFrame, *columns: str) -> DataFrame:

@@ -176,6 +176,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("short").alias("shingle"))
     heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min("id").alias("head")).filter("length > 1")
     lists = stored(short.join(heads, "shingle").distinct(), "similar-lists")
+    del short, heads  # else their shuffle files stay
     texts = stored(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]), "similar-texts")
 
