@@ -41,14 +41,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read the files instead of computing ``df`` again, also
     after executors were lost.
     """
-    spark, schema, path = df.sparkSession, df.schema, run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    del df
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
     # Spark deletes a finished step's shuffle files once the driver collects its
     # garbage, which may come late; several steps' files would fill the disks.
     gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(schema).parquet(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def wrapped(docs: DataFrame, *columns: str) -> DataFrame:

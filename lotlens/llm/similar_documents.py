@@ -178,7 +178,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     lists = stored(short.join(heads, "shingle").distinct(), "similar-lists")
     del short, heads  # else their shuffle files stay
     texts = stored(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
-        F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]), "similar-texts")
+        F.col("doc_id").alias("id"), "text"), "similar-texts")
 
     # First each document against the head of its lists, which joins most of a
     # large group at once. Further pairs matter only between components.
