@@ -3,8 +3,8 @@
 Two sets of sizes m and n have a Jaccard similarity of at least s only if they
 share T = s (m + n) / (1 + s) shingles. Following DivideSkip, each document's
 shingles are divided: the long inverted lists (shingles that are frequent in
-the corpus, T - 1 of them) are skipped, and only the short ones are merged.
-Whatever can reach T must meet there. The candidates' other shingles are then
+the corpus, almost T of them) are skipped, and only the short ones are merged.
+Whatever can reach T must meet there often enough. The candidates' other shingles are then
 looked up by binary search, and pairs that reach T are linked.
 """
 
@@ -25,6 +25,9 @@ from lotlens.llm.fingerprints import window_prints, word_prints
 # List lengths are estimated by counting shingles into this many cells. The
 # estimate only orders the shingles; results do not depend on it.
 CELLS = 1 << 17
+# One more short list is kept, and must be shared, for so many shingles of a
+# document. Long texts share a few shingles by chance.
+MEET = 50
 # Documents in a list whose pairs are compared one by one.
 FEW = 32
 # Shingles that one task searches at a time, unless one document has more.
@@ -51,6 +54,11 @@ def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
+def least_met(size):
+    """Short lists in which similar sets meet; ``size`` is the smaller set's (number or column)."""
+    return 1 + (size // MEET if isinstance(size, int) else F.floor(size / MEET))
+
+
 def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """How many shingles of ``docs`` fall into each cell."""
     def count(batches):
@@ -72,7 +80,8 @@ def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, digest, short): each set's size, identity and rarest shingles.
 
-    ``short`` leaves out one shingle less than a similar set must share.
+    ``short`` leaves out so many shingles that a similar set, which may share all
+    of these, must still share :func:`least_met` of the ones that are left.
     """
     lengths = docs.sparkSession.sparkContext.broadcast(lengths)
 
@@ -80,7 +89,7 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -
         sizes, digests, short = [], [], []
         for text in texts:
             s = shingles(text, size)
-            n = len(s) - least_shared(len(s), percent) + 1 if len(s) else 0
+            n = len(s) - least_shared(len(s), percent) + least_met(len(s)) if len(s) else 0
             order = np.lexsort((s, lengths.value[(s % np.uint64(CELLS)).astype(np.intp)]))
             sizes.append(len(s))
             digests.append(blake2b(s.tobytes(), digest_size=16).digest())
@@ -174,15 +183,22 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     members = known.select("doc_id", "digest").join(classes, "digest")
     short = known.join(classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"]).select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("short").alias("shingle"))
-    heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min("id").alias("head")).filter("length > 1")
-    lists = stored(short.join(heads, "shingle").distinct(), "similar-lists")
+    heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min(F.struct("id", "n")).alias("head")).filter("length > 1")
+    lists = stored(short.join(heads, "shingle").select(
+        "shingle", "id", "n", "length", F.col("head.id").alias("head"), F.col("head.n").alias("head_n")).distinct(), "similar-lists")
     del short, heads  # else their shuffle files stay
     texts = stored(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("id"), "text"), "similar-texts")
 
     # First each document against the head of its lists, which joins most of a
     # large group at once. Further pairs matter only between components.
-    pairs = lists.filter("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    def meeting(rows: DataFrame) -> DataFrame:
+        smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
+        met = rows.filter(100 * smaller >= percent * larger).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("met"))
+        return met.filter(F.col("met") >= least_met(smaller)).select("a", "b")
+
+    pairs = stored(meeting(lists.filter("id != head").select(
+        F.col("head").alias("a"), F.col("id").alias("b"), F.col("head_n").alias("na"), F.col("n").alias("nb"))), "similar-pairs")
     links = stored(linked(pairs, texts, size, percent), "similar-links")
     named = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_lists = named.groupBy("shingle").agg(
@@ -192,10 +208,9 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     # Lists of a few documents give their pairs; longer ones, whose pairs would
     # be too many, tie their documents into crowds that are searched as a whole.
     few = named.filter(F.col("length") <= FEW)
-    x, y = (few.select("shingle", *[F.col(c).alias(c + k) for c in ("id", "n", "component")]) for k in "xy")
-    rest = x.join(y, "shingle").filter(
-        f"idx < idy AND componentx != componenty AND 100 * least(nx, ny) >= {percent} * greatest(nx, ny)").select(
-        F.col("idx").alias("a"), F.col("idy").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k), F.col("component").alias("c" + k))
+            for k in "ab")
+    rest = meeting(x.join(y, "shingle").filter("a < b AND ca != cb")).join(pairs, ["a", "b"], "left_anti")
     many = named.filter(F.col("length") > FEW)
     crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
     crowds = crowds.join(many.select("id", "n", "component").distinct(), "id")
