@@ -31,7 +31,7 @@ MEET = 50
 # Documents in a list whose pairs are compared one by one.
 FEW = 32
 # Shingles that one task searches at a time, unless one document has more.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
