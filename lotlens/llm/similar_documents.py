@@ -10,6 +10,7 @@ looked up by binary search, and pairs that reach T are linked.
 
 from __future__ import annotations
 
+import math
 from hashlib import blake2b
 
 import numpy as np
@@ -146,24 +147,37 @@ def occurrence_search(ids: list[int], sets: list[np.ndarray], component: list[in
 def crowd_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between components among the documents of each crowd.
 
-    ``members`` has crowd, id, n and component. A crowd is cut into blocks of
-    about BLOCK_SHINGLES and every two blocks are searched in a task of their
-    own, so no task holds more than two blocks.
+    ``members`` has crowd, id, n and component. Similar sets differ little in
+    size, so a crowd is searched zone by zone: each band of sizes against itself
+    and the next one. A zone is cut into blocks of about BLOCK_SHINGLES and
+    every two blocks are searched in a task of their own, so no task holds more
+    than two blocks.
     """
-    blocks = members.groupBy("crowd").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    rows = members.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    # Bands are slightly wider than the largest ratio of similar sets, which
+    # therefore lie in the same band or in adjacent ones, whatever the rounding.
+    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100.1 / percent))
+    rows = members.withColumn("band", band).withColumn("zone", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+    zones = rows.groupBy("crowd", "zone").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.min("band").alias("lowest"),
+        F.min("component").alias("least"), F.max("component").alias("most")).filter(
+        "lowest = zone AND least != most").select("crowd", "zone", "blocks")
+    rows = rows.join(zones, ["crowd", "zone"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "crowd", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        "crowd", "zone", "id", "component", "block", (F.col("band") == F.col("zone")).alias("asks"),
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
     def search(key, rows):
-        _, i, j = key
+        _, _, i, j = key
+        ids, component = rows["id"].tolist(), rows["component"].tolist()
         sets = [shingles(t.encode(), size) for t in rows["text"]]
-        query, held = (np.flatnonzero(rows["block"] == b) for b in (i, j))
-        found = occurrence_search(rows["id"].tolist(), sets, rows["component"].tolist(), query, held,
-                                  percent) if len(query) and len(held) else []
+        found = []
+        for x, y in {(i, j), (j, i)}:
+            query, held = np.flatnonzero((rows["block"] == x) & rows["asks"]), np.flatnonzero(rows["block"] == y)
+            if len(query) and len(held):
+                found += occurrence_search(ids, sets, component, query, held, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return rows.join(texts, "id").groupBy("crowd", "i", "j").applyInPandas(search, "a bigint, b bigint")
+    return rows.join(texts, "id").groupBy("crowd", "zone", "i", "j").applyInPandas(search, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
