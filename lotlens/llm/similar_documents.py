@@ -228,8 +228,9 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     many = named.filter(F.col("length") > FEW)
     crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
     crowds = crowds.join(many.select("id", "n", "component").distinct(), "id")
-    found = components(links.unionByName(linked(rest, texts, size, percent)).unionByName(
-        crowd_links(crowds, texts, size, percent)))
+    # One after the other, as both shuffle texts.
+    links = links.unionByName(stored(linked(rest, texts, size, percent), "similar-few-links"))
+    found = components(links.unionByName(stored(crowd_links(crowds, texts, size, percent), "similar-crowd-links")))
     found = members.join(found, "id", "left").select(
         "doc_id", F.coalesce("component", "id").alias("component_id")).distinct()
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
