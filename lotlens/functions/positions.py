@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.sources.store import TableStore
+
 
 def time_position(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
                   descending: bool = True, out: str = "position") -> DataFrame:
@@ -51,3 +53,15 @@ def bucketed_position(df: DataFrame, bucket: str, order: Sequence, out: str = "p
     d = df.join(counts, on=bucket, how="inner")
     inner = Window.partitionBy(bucket).orderBy(*order)
     return d.withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast("long")).drop("_off")
+
+
+def ranged_position(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
+    """Global 1-based position in ``order``, however many rows tie on its first columns.
+
+    Rows are dealt into ranges of the whole order and written, which fixes the
+    range of each row; every range is then numbered alone and offset by the
+    rows of the ranges before it.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    stored = TableStore.for_job(df.sparkSession, "ranged_position").write_state(ranges, "rows")
+    return bucketed_position(stored, "_range", order, out).drop("_range")

@@ -72,7 +72,7 @@ def deal_candidates(history: DataFrame) -> DataFrame:
 
 def _with_ids(candidates: DataFrame, deals: DataFrame) -> DataFrame:
     ordered = next_ids(candidates, ["fetched_at", "item_url", "pos"], max_id(deals),
-                       coarse=F.date_trunc("hour", "fetched_at"))
+                       coarse=F.date_trunc("minute", "fetched_at"))
     return ordered.select("id", "item_url", "deal_ts", "quantity", "price", "enchant_level",
                           "row_color",
                           F.lit(None).cast("string").alias("name"))
@@ -142,9 +142,11 @@ def dedup_deals(deals: DataFrame) -> DataFrame:
         *[F.col(f"_k.{c}").alias(c) if c in rest else F.col(c) for c in DEAL_COLUMNS])
 
 
-def removed_row_count(before: DataFrame, after: DataFrame) -> int:
-    """Rows removed between two table states (an action: returns a number)."""
-    return before.count() - after.count()
+def removed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row, removed_rows: how many rows fewer ``after`` has."""
+    n = after.agg(F.count(F.lit(1)).alias("_after"))
+    return before.agg(F.count(F.lit(1)).alias("_before")).crossJoin(F.broadcast(n)).select(
+        (F.col("_before") - F.col("_after")).alias("removed_rows"))
 
 
 def repair_row_colors(deals: DataFrame) -> DataFrame:

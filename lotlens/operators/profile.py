@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.positions import bucketed_position
-from lotlens.functions.ranks import value_bucket
+from lotlens.functions.positions import ranged_position
 
 
 def null_profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -46,21 +45,15 @@ def rare_items(named_deals: DataFrame) -> DataFrame:
         F.lit("HighEnchant").alias("item_type"), "item_url", "name",
         F.col("max_enchant").cast("long").alias("value"))
     u = multi.unionByName(high)
-    # Bucket agrees with the order: type descending, then value descending.
-    u = u.withColumn("_b", F.struct((F.col("item_type") == "HighEnchant").alias("t"),
-                                    (-value_bucket(F.col("value").cast("double"))).alias("v")))
     order = [F.col("item_type").desc(), F.col("value").desc(), F.col("name").asc_nulls_first(),
              F.col("item_url").asc()]
-    return bucketed_position(u, "_b", order).select("item_type", "item_url", "name", "value", "position")
+    return ranged_position(u, order).select("item_type", "item_url", "name", "value", "position")
 
 
 def items_by_liquidity(items: DataFrame) -> DataFrame:
     """All items, slowest seller first (liquidity descending, NULL last, then url)."""
-    b = F.struct(F.col("liquidity").isNull().alias("n"),
-                 (-value_bucket(F.col("liquidity"))).alias("v"))
     order = [F.col("liquidity").desc_nulls_last(), F.col("url").asc()]
-    return bucketed_position(items.withColumn("_b", b), "_b", order) \
-        .select("url", "name", "liquidity", "position")
+    return ranged_position(items.select("url", "name", "liquidity"), order)
 
 
 def upper_median(items: DataFrame, col: str = "min_price") -> DataFrame:

@@ -50,7 +50,7 @@ def append_price_snapshots(snaps: DataFrame, quotes: DataFrame, items: DataFrame
     q = quotes.where(F.col("price_ok")).select("url", "fetched_at", "price")
     named = q.join(items.select("url", F.col("name").alias("item_name")), "url", "inner")
     named = named.withColumn("ts", F.coalesce(F.col("fetched_at"), ts_lit(as_of)))
-    rows = next_ids(named, ["ts", "url"], max_id(snaps), coarse=F.date_trunc("hour", "ts"))
+    rows = next_ids(named, ["ts", "url"], max_id(snaps), coarse=F.date_trunc("minute", "ts"))
     return rows.select(*SNAPSHOT_COLUMNS)
 
 

@@ -98,35 +98,32 @@ def trading_sessions(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("_gid")
 
 
-def _day_span_explode(start, end):
-    """One row per calendar day touched by [start, end] (end may be NULL = open)."""
-    return F.explode(F.sequence(F.to_date(start), F.to_date(end), F.expr("INTERVAL 1 DAY")))
-
-
 def deals_with_prior_ask(valid: DataFrame, asks: DataFrame) -> DataFrame:
     """As-of join: each valid deal with the latest ask of its url at or before it.
 
-    Each ask is valid on [fetched_at, next fetched_at); intervals are cut
-    into calendar days so the join is an equi-join on (url, day) plus a
-    range filter, with few asks per (url, day).
+    Deals and asks are put in one order per (url, day), where the last ask
+    seen is carried forward. What earlier days leave comes from a window over
+    one row per (url, day), so rows never multiply.
     """
-    a = asks.select(F.col("url").alias("item_url"), "fetched_at", F.col("price").alias("prior_ask"))
-    nxt = F.lead("fetched_at").over(Window.partitionBy("item_url").orderBy("fetched_at"))
-    a = a.withColumn("_until", nxt)
-    last_day = valid.agg(F.max("deal_ts").alias("_maxts"))
-    a = a.crossJoin(F.broadcast(last_day))
-    a = a.withColumn("_day", _day_span_explode(F.col("fetched_at"),
-                                               F.coalesce(F.col("_until"),
-                                                          F.greatest(F.col("_maxts"), F.col("fetched_at")))))
-    d = valid.withColumn("_day", F.to_date("deal_ts"))
-    cond = ((d["item_url"] == a["item_url"]) & (d["_day"] == a["_day"]) & (a["fetched_at"] <= d["deal_ts"])
-            & (a["_until"].isNull() | (d["deal_ts"] < a["_until"])))
-    j = d.alias("d").join(a.alias("a"), cond, "left")
-    ratio = F.when(F.col("a.prior_ask") != 0, F.col("d.unit_price") / F.col("a.prior_ask"))
-    return j.select(F.col("d.id").alias("id"), F.col("d.item_url").alias("item_url"),
-                    F.col("d.deal_ts").alias("deal_ts"), F.col("d.unit_price").alias("unit_price"),
-                    F.col("a.prior_ask").alias("prior_ask"), F.col("a.fetched_at").alias("ask_fetched_at"),
-                    ratio.alias("ask_ratio"))
+    a = asks.where(F.col("url").isNotNull() & F.col("fetched_at").isNotNull()).select(
+        F.col("url").alias("item_url"), F.col("fetched_at").alias("deal_ts"),
+        F.struct("fetched_at", "price").alias("_ask"))
+    d = valid.select("id", "item_url", "deal_ts", "unit_price", F.lit(True).alias("_deal"))
+    rows = d.unionByName(a, allowMissingColumns=True).withColumn("_day", F.to_date("deal_ts"))
+    # An ask captured at the very time of a deal counts for it: NULL _deal sorts first.
+    so_far = (Window.partitionBy("item_url", "_day").orderBy("deal_ts", F.col("_deal").asc_nulls_first(), "_ask")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    days = a.groupBy("item_url", F.to_date("deal_ts").alias("_day")).agg(F.max("_ask").alias("_ask"))
+    days = days.unionByName(d.select("item_url", F.to_date("deal_ts").alias("_day")).distinct(),
+                            allowMissingColumns=True).groupBy("item_url", "_day").agg(F.max("_ask").alias("_ask"))
+    before = Window.partitionBy("item_url").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("item_url", "_day", F.last("_ask", ignorenulls=True).over(before).alias("_earlier"))
+    j = rows.withColumn("_same_day", F.last("_ask", ignorenulls=True).over(so_far)).where("_deal").join(
+        days, ["item_url", "_day"], "left").withColumn("_prior", F.coalesce("_same_day", "_earlier"))
+    prior = F.col("_prior.price")
+    return j.select("id", "item_url", "deal_ts", "unit_price", prior.alias("prior_ask"),
+                    F.col("_prior.fetched_at").alias("ask_fetched_at"),
+                    F.when(prior != 0, F.col("unit_price") / prior).alias("ask_ratio"))
 
 
 def signal_history(asks: DataFrame, deals: DataFrame, p: float = 0.9, factor: float = 0.9,

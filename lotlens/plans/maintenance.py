@@ -4,8 +4,6 @@ returns the rows it produced."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from lotlens.plans.context import AS_OF, AS_OF_PAGES, Tables
 from lotlens.sources import pages as P
 from lotlens.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
@@ -53,13 +49,21 @@ def quarantine_unmeasured(spark: SparkSession, base_dir: str) -> DataFrame:
     return marked
 
 
-def dedup_deals(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    kept = TableStore.for_job(spark, "dedup_deals").write_state(D.dedup_deals(t.deals), "deals")
-    log.info("dedup_deals removed %d rows", D.removed_row_count(t.deals, kept))
+def _replace(store: TableStore, before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+    """Write the next state of ``table`` and, beside it, how many rows it lost."""
+    kept = store.write_state(after, table)
+    store.append(D.removed_rows(before, kept), "removed_rows")
     return kept
 
 
+def dedup_deals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write deals without repeated sales, and the number removed as table removed_rows,
+    to ``out_dir`` (by default a new folder under the storage root)."""
+    deals = Tables(spark, base_dir).deals
+    store = TableStore(spark, out_dir) if out_dir else TableStore.for_job(spark, "dedup_deals")
+    return _replace(store, deals, D.dedup_deals(deals), "deals")
+
+
 def duplicate_deal_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.duplicate_deal_groups(Tables(spark, base_dir).deals)
 
@@ -127,9 +131,9 @@ def append_price_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def expire_price_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    kept = TableStore.for_job(spark, "expire_price_snapshots").write_state(
-        S.expire_price_snapshots(t.price_snapshots, AS_OF), "price_snapshots")
-    log.info("expire_price_snapshots removed %d rows", D.removed_row_count(t.price_snapshots, kept))
-    return kept
+def expire_price_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the snapshots that retention keeps, and the number removed as table
+    removed_rows, to ``out_dir`` (by default a new folder under the storage root)."""
+    snaps = Tables(spark, base_dir).price_snapshots
+    store = TableStore(spark, out_dir) if out_dir else TableStore.for_job(spark, "expire_price_snapshots")
+    return _replace(store, snaps, S.expire_price_snapshots(snaps, AS_OF), "price_snapshots")

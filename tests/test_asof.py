@@ -9,6 +9,7 @@ import math
 
 import pytest
 
+from lotlens.operators.trading import deals_with_prior_ask
 from lotlens.plans import trading
 from lotlens.sources import pages as P
 from lotlens.sources.tables import read_table
@@ -75,3 +76,16 @@ def test_signal_changes(spark, request, folder):
     got = {(r.url, r.fetched_at, r.previous_fetched_at, r.previous_signal, r.signal)
            for r in trading.signal_changes(spark, base).collect()}
     assert got == want
+
+
+def test_prior_ask_with_a_deal_in_the_far_future(spark):
+    # Made-up rows: asks are carried over thousands of years, and an ask at the time of a deal counts.
+    t = dt.datetime(2026, 11, 1, 12)
+    asks = spark.createDataFrame([("a", t, 10.0), ("a", t + dt.timedelta(hours=1), 20.0), (None, t, 5.0)],
+                                 "url string, fetched_at timestamp_ntz, price double")
+    deals = spark.createDataFrame(
+        [(1, "a", dt.datetime(9000, 1, 1), 40.0), (2, "a", t, 5.0), (3, "a", t - dt.timedelta(seconds=1), 5.0),
+         (4, "b", t, 5.0), (5, None, t, 5.0)], "id long, item_url string, deal_ts timestamp_ntz, unit_price double")
+    joined = deals_with_prior_ask(deals, asks)
+    assert {r.id: (r.prior_ask, r.ask_ratio) for r in joined.collect()} == {
+        1: (20.0, 2.0), 2: (10.0, 0.5), 3: (None, None), 4: (None, None), 5: (None, None)}

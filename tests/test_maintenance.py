@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from lotlens.operators import deals as D
 from lotlens.operators import items as I
 from lotlens.operators import snapshots as S
+from lotlens.plans import maintenance
 from lotlens.schemas import DEALS, ITEMS, PRICE_SNAPSHOTS
 from lotlens.sources.tables import read_table
 
@@ -23,7 +26,7 @@ def test_dedup_keeps_lowest_id_and_ignores_quantity(spark):
     once = D.dedup_deals(df)
     assert sorted(r.id for r in once.collect()) == [3, 8, 9]
     assert sorted(r.id for r in D.dedup_deals(once).collect()) == [3, 8, 9]
-    assert D.removed_row_count(df, once) == 1
+    assert D.removed_rows(df, once).first().removed_rows == 1
 
 
 def test_dedup_on_stored_deals_is_idempotent(spark, odd):
@@ -121,3 +124,12 @@ def test_typed_scan_projects_columns(spark, sf001):
     assert df.columns == ["id", "price"] and dict(df.dtypes) == {"id": "bigint", "price": "double"}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,price:double>" in plan
+
+
+@pytest.mark.parametrize("job,table", [(maintenance.dedup_deals, "deals"),
+                                       (maintenance.expire_price_snapshots, "price_snapshots")])
+def test_removed_rows_stand_beside_the_new_state(spark, odd, tmp_path, job, table):
+    kept = job(spark, odd, str(tmp_path / "out")).count()
+    removed = spark.read.parquet(str(tmp_path / "out" / "removed_rows")).collect()
+    assert [r.removed_rows for r in removed] == [read_table(spark, odd, table).count() - kept]
+    assert removed[0].removed_rows > 0
