@@ -102,7 +102,13 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -
 
 
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar. ``texts`` has id and text."""
+    """The pairs (a, b) whose shingle sets are similar. ``texts`` has id and text.
+
+    ``pairs`` should be stored: Spark then knows its size, and if that is small
+    only the texts of these pairs are shuffled.
+    """
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    texts = texts.join(ids, "id", "left_semi")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
 
@@ -177,6 +183,7 @@ def crowd_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -
                 found += occurrence_search(ids, sets, component, query, held, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
+    texts = texts.join(members.select("id"), "id", "left_semi")
     return rows.join(texts, "id").groupBy("crowd", "zone", "i", "j").applyInPandas(search, "a bigint, b bigint")
 
 
@@ -195,24 +202,32 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     # Equal sets are one class, which its smallest document stands for.
     classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("id")), "similar-classes")
     members = known.select("doc_id", "digest").join(classes, "digest")
-    short = known.join(classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"]).select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("short").alias("shingle"))
+    # Places in the order of list lengths have a meaning only where an id has one set.
+    single = classes.groupBy(F.col("id").alias("doc_id")).agg((F.count("*") == 1).alias("single"))
+    short = known.join(classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"]).join(
+        single, "doc_id").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "single",
+                                 F.posexplode("short").alias("place", "shingle")).select(
+        "id", "n", "shingle", F.when(F.col("single"), F.col("n") - 1 - F.col("place")).alias("after"))
     heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min(F.struct("id", "n")).alias("head")).filter("length > 1")
     lists = stored(short.join(heads, "shingle").select(
-        "shingle", "id", "n", "length", F.col("head.id").alias("head"), F.col("head.n").alias("head_n")).distinct(), "similar-lists")
+        "shingle", "id", "n", "after", "length", F.col("head.id").alias("head"), F.col("head.n").alias("head_n")).distinct(), "similar-lists")
     del short, heads  # else their shuffle files stay
-    texts = stored(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
-        F.col("doc_id").alias("id"), "text"), "similar-texts")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     # First each document against the head of its lists, which joins most of a
     # large group at once. Further pairs matter only between components.
     def meeting(rows: DataFrame) -> DataFrame:
         smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
-        met = rows.filter(100 * smaller >= percent * larger).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("met"))
-        return met.filter(F.col("met") >= least_met(smaller)).select("a", "b")
+        met = rows.filter(100 * smaller >= percent * larger).groupBy("a", "b", "na", "nb").agg(
+            F.count("*").alias("met"), F.min("after").alias("after"))
+        # All sets are in one order, so beyond the last shingle in which two of
+        # them meet they share at most what the shorter rest holds.
+        reach = (100 + percent) * (F.col("met") + F.col("after")) >= percent * (F.col("na") + F.col("nb"))
+        return met.filter((F.col("met") >= least_met(smaller)) & F.coalesce(reach, F.lit(True))).select("a", "b")
 
     pairs = stored(meeting(lists.filter("id != head").select(
-        F.col("head").alias("a"), F.col("id").alias("b"), F.col("head_n").alias("na"), F.col("n").alias("nb"))), "similar-pairs")
+        F.col("head").alias("a"), F.col("id").alias("b"), F.col("head_n").alias("na"), F.col("n").alias("nb"),
+        F.lit(None).cast("long").alias("after"))), "similar-pairs")  # a head does not show all meetings
     links = stored(linked(pairs, texts, size, percent), "similar-links")
     named = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_lists = named.groupBy("shingle").agg(
@@ -222,12 +237,14 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     # Lists of a few documents give their pairs; longer ones, whose pairs would
     # be too many, tie their documents into crowds that are searched as a whole.
     few = named.filter(F.col("length") <= FEW)
-    x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k), F.col("component").alias("c" + k))
-            for k in "ab")
-    rest = meeting(x.join(y, "shingle").filter("a < b AND ca != cb")).join(pairs, ["a", "b"], "left_anti")
+    x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k), F.col("component").alias("c" + k),
+                        F.col("after").alias("after" + k)) for k in "ab")
+    after = F.when(F.col("aftera").isNotNull() & F.col("afterb").isNotNull(), F.least("aftera", "afterb"))
+    rest = stored(meeting(x.join(y, "shingle").filter("a < b AND ca != cb").withColumn("after", after)).join(
+        pairs, ["a", "b"], "left_anti"), "similar-rest")
     many = named.filter(F.col("length") > FEW)
     crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
-    crowds = crowds.join(many.select("id", "n", "component").distinct(), "id")
+    crowds = stored(crowds.join(many.select("id", "n", "component").distinct(), "id"), "similar-crowds")
     # One after the other, as both shuffle texts.
     links = links.unionByName(stored(linked(rest, texts, size, percent), "similar-few-links"))
     found = components(links.unionByName(stored(crowd_links(crowds, texts, size, percent), "similar-crowd-links")))
