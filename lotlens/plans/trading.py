@@ -10,6 +10,7 @@ from lotlens.operators import snapshots as S
 from lotlens.operators import trading as TR
 from lotlens.plans.context import AS_OF, Tables
 from lotlens.sources import pages as P
+from lotlens.sources.store import TableStore
 
 
 def _valid(t: Tables) -> DataFrame:
@@ -28,16 +29,21 @@ def trading_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.trading_sessions(_valid(Tables(spark, base_dir)), 30)
 
 
+def _stored_asks(spark: SparkSession, asks: DataFrame) -> DataFrame:
+    """Asks written once, so that a job that reads them twice parses each page once."""
+    return TableStore.for_job(spark, "asks").write_state(asks.select("url", "fetched_at", "price"), "asks")
+
+
 def deals_with_prior_ask(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     asks = P.extract_quotes(t.item_pages).where("price_ok")
-    return TR.deals_with_prior_ask(_valid(t), asks)
+    return TR.deals_with_prior_ask(_valid(t), _stored_asks(spark, asks))
 
 
 def signal_history(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     asks = P.quotes_with_status(t.item_pages).where("status = 'ok' AND price_ok")
-    return TR.signal_history(asks, t.deals)
+    return TR.signal_history(_stored_asks(spark, asks), t.deals)
 
 
 def top_traded_items(spark: SparkSession, base_dir: str) -> DataFrame:
