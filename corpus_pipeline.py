@@ -15,6 +15,8 @@ from lotlens.session import run_folder
 
 # A document whose likeliest language is less likely than this is no prose.
 MIN_LANGUAGE_SCORE = 0.35
+# Near copies share at least this percentage of their shingles of so many words.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Repeated rows of a document are copies too. Rows without doc_id stay.
     """
-    groups = similar_documents.similar_groups(docs)
+    groups = similar_documents.similar_groups(docs, size=COPY_WORDS, percent=COPY_PERCENT)
     heads = groups.filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
         *[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter("doc_id IS NULL"))

@@ -20,6 +20,17 @@ def test_stages_take_odd_rows(spark, odd):
     assert ids == {1, 3, 4, 5, None}
 
 
+def test_near_copies_are_told_by_five_words_and_four_fifths(spark):
+    # Made-up texts of 50 and 48 words, each with a copy that has one word changed.
+    # The copies share 41 of 51 and 39 of 49 shingles of five words.
+    texts = []
+    for n in (50, 48):
+        words = [f"w{n}x{i}" for i in range(n)]
+        texts += [" ".join(words), " ".join(words[:20] + ["changed"] + words[21:])]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3, 4]
+
+
 def test_run(spark, odd):
     got = corpus_pipeline.run(spark, odd)
     assert got.filter("shard IS NULL OR text IS NULL").count() == 0 and 400 < got.select("doc_id").distinct().count() < 960
