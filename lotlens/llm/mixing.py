@@ -186,10 +186,12 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
 
     A pass over the whole document keeps its text. A part of it becomes the
     words taken, joined by one space. Documents without words are not in the
-    mix. Columns are those of ``docs``; n_chars follows the text. Rows are told
-    apart by their place in ``docs``, which must come straight from files.
+    mix. Columns are those of ``docs``; n_chars follows the text.
     """
-    kept = wrapped(docs, "text", "source").withColumn("row_id", F.monotonically_increasing_id())
+    # Row numbers tell repeated rows apart. They depend on how the input is split,
+    # which may change between two reads, so they are written with the rows.
+    kept = stored(wrapped(docs).withColumn("row_id", F.monotonically_increasing_id()), "mixing-documents").select(
+        "row_id", "row__", "row__.text", "row__.source")
     rows = stored(packed(kept.select(F.col("row_id").alias("doc_id"), "text", "source")), "mixing-rows")
     pieces = mixed_pieces(rows, stored(source_targets(rows), "mixing-targets"), block_words, shard_blocks)
     taken = pieces.groupBy("key", "start", "size", "pass").agg(

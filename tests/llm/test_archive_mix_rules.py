@@ -92,6 +92,22 @@ def test_mix_meets_every_target(spark, block_words, shard_blocks):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_mix_stays_whole_when_files_are_split_anew(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    texts = [" ".join(f"d{i}w{k}" for k in range(5 + i)) for i in range(40)]  # made up
+    spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string").repartition(
+        8).write.parquet(path)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "8")
+        mixed = mixing.mix_documents(spark.read.parquet(path))
+        spark.conf.set(setting, "1")  # as if fewer cores were left for the next read
+        got = {r.doc_id: r.text for r in mixed.collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert got == dict(enumerate(texts))  # the only source gives each of its words once
+
+
 def test_mix_of_nothing_is_empty(spark):
     assert mixing.mix_sizes(documents(spark).limit(0)).count() == 0
     assert {r.taken for r in mixing.mix_sizes(documents(spark, [None, "", " "])).collect()} == {0}
