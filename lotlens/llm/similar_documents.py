@@ -252,3 +252,39 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
         "doc_id", F.coalesce("component", "id").alias("component_id")).distinct()
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_links(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+    """(a, b), a < b: all pairs of documents that :func:`similar_groups` counts as linked.
+
+    Documents with equal shingle sets are one, named by the smallest doc_id.
+    Rows without words or without doc_id have no links. A doc_id with several
+    texts has the links of each. A group of near copies has up to as many links
+    as pairs; for the groups alone, :func:`similar_groups` is cheaper.
+    """
+    def digests(texts):
+        return [[blake2b(shingles(t, size).tobytes(), digest_size=16).digest() for t in texts]]
+
+    known = with_text_columns(docs.select("doc_id", "text").filter("doc_id IS NOT NULL"), digests, "digest binary")
+    first = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    docs = stored(known.join(first, ["digest", "doc_id"], "left_semi").select("doc_id", "text"), "links-documents")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    short = stored(short_lists(docs, list_lengths(docs, size), size, percent).filter("n_shingles > 0").select(
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("short").alias("shingle")).distinct(), "links-short")
+    heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min("id").alias("head")).filter("length > 1")
+    lists = stored(short.join(heads, "shingle"), "links-lists")
+
+    # Two documents that share a long list are in one crowd, which is searched as
+    # a whole; all others meet in short lists only, where their meetings count.
+    few = lists.filter(F.col("length") <= FEW)
+    x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k)) for k in "ab")
+    smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
+    pairs = x.join(y, "shingle").filter("a < b").filter(100 * smaller >= percent * larger).groupBy(
+        "a", "b", "na", "nb").count().filter(F.col("count") >= least_met(smaller)).select("a", "b").distinct()
+    links = stored(linked(stored(pairs, "links-pairs"), texts, size, percent), "links-few")
+    many = lists.filter(F.col("length") > FEW)
+    crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
+    # Each document is a component of its own, so no link is left out.
+    crowds = stored(crowds.join(many.select("id", "n", F.col("id").alias("component")).distinct(), "id"), "links-crowds")
+    return links.unionByName(crowd_links(crowds, texts, size, percent)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

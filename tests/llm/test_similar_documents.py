@@ -9,7 +9,7 @@ import pytest
 
 from lotlens.llm import similar_documents
 from lotlens.llm.components import components
-from lotlens.llm.similar_documents import similar_groups
+from lotlens.llm.similar_documents import similar_groups, similar_links
 
 
 def shingle_set(text):
@@ -49,6 +49,31 @@ def test_groups_equal_brute_force(spark, monkeypatch, few, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+@pytest.mark.parametrize("few,block", [(32, 1_000_000), (2, 500)])
+def test_links_equal_brute_force(spark, monkeypatch, few, block):
+    monkeypatch.setattr(similar_documents, "FEW", few)
+    monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", block)
+    rng = np.random.default_rng(1)
+    rows = [(0, None), (1, ""), (2, "One two"), (3, "one TWO"), (None, "one two")]
+    for family in range(2):  # made-up texts and copies with up to four words changed
+        base = ["w%d" % x for x in rng.integers(0, 500, 180)]
+        for copy in range(20):
+            w = list(base)
+            for at in rng.integers(0, len(w), copy % 5):
+                w[at] = "x%d" % rng.integers(0, 9)
+            rows.append((100 * family + 50 + copy, " ".join(w)))
+    rows.append((155, rows[6][1] + " more"))  # a second text under one doc_id
+    first = {}
+    for i, t in rows:
+        s = frozenset(shingle_set(t))
+        if s and i is not None:
+            first[s] = min(i, first.get(s, i))
+    want = {(i, j) for x, i in first.items() for y, j in first.items() if i < j and 100 * len(x & y) >= 85 * len(x | y)}
+    got = [tuple(r) for r in similar_links(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert len(want) > 40
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
