@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, quality_model, quality_rules,
-                         sharding)
+                         sharding, token_alignment)
 from lotlens.llm import repeated_passages as passages
 from lotlens.llm import similar_documents as similarity
 from lotlens.llm.common import read
@@ -88,3 +88,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document when passages that stand earlier are removed."""
     return passages.remove_repeats(read(spark, base_dir, "documents", "doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in each document, and how usual that is."""
+    found = token_alignment.align(read(spark, base_dir, "documents", "doc_id", "text")).drop("text")
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(found.withColumn("groups", written)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
