@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, quality_model, quality_rules,
-                         sharding, token_alignment)
+from lotlens.llm import (decontaminate, language_id, licenses, mixing, page_archive, personal_data, quality_model,
+                         quality_rules, sharding, token_alignment)
 from lotlens.llm import repeated_passages as passages
 from lotlens.llm import similar_documents as similarity
 from lotlens.llm.common import read
@@ -96,3 +96,22 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.with_link_counts(found.withColumn("groups", written)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def _of_kind(spans, kind: str):
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
+def _listed(spans):
+    """Spans as kind:start:end, by kind and place."""
+    ordered = F.concat(*[F.array_sort(_of_kind(spans, kind)) for kind in personal_data.KINDS])
+    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card or phone numbers."""
+    docs = read(spark, base_dir, "documents", "doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    counts = [F.size(_of_kind("written", kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("written")), 256).alias("base_sha256"),
+                        _listed(F.concat("written", "added")).alias("spans"))
