@@ -63,7 +63,8 @@ def deal_candidates(history: DataFrame) -> DataFrame:
     price, ok = lenient_price(F.col("price_text"))
     d = history.where(F.col("status") == "ok").select(
         "item_url", "fetched_at", "pos", info.alias("_i"), price.alias("price"), ok.alias("_ok"),
-        color_strip(F.col("style")).alias("row_color"))
+        # A cell without a style has no colour; the table holds it as an empty text.
+        F.coalesce(color_strip(F.col("style")), F.lit("")).alias("row_color"))
     return (d.where((F.col("_i.parse_status") == "ok") & F.col("_ok"))
             .select("item_url", "fetched_at", "pos", F.col("_i.deal_ts").alias("deal_ts"),
                     F.col("_i.quantity").alias("quantity"), "price",
@@ -133,8 +134,7 @@ def duplicate_deal_groups(deals: DataFrame) -> DataFrame:
 def dedup_deals(deals: DataFrame) -> DataFrame:
     """Keep the lowest-id row per (item_url, deal_ts, price); other columns from it.
 
-    A grouped min over a struct led by ``id``: partial aggregation on every
-    mapper, no per-key sort.
+    A grouped min over a struct led by ``id``, partly computed on every mapper.
     """
     rest = [c for c in DEAL_COLUMNS if c not in DEAL_KEY]
     keep = F.min(F.struct(*[F.col(c) for c in rest]))
@@ -149,6 +149,13 @@ def removed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
         (F.col("_before") - F.col("_after")).alias("removed_rows"))
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys of rows on both sides that differ in one of ``columns``; NULL equals NULL."""
+    old = before.select(key, F.struct(*columns).alias("_old"))
+    return after.select(key, F.struct(*columns).alias("_new")).join(old, key).where(
+        ~F.col("_new").eqNullSafe(F.col("_old"))).select(key)
+
+
 def repair_row_colors(deals: DataFrame) -> DataFrame:
     return deals.withColumn("row_color", repair_color(F.col("row_color")))
 

@@ -26,6 +26,7 @@ class RefreshResult:
     next_items: DataFrame   # next state of the item dimension
     signals: DataFrame      # buy_signals for every watched item
     lines: DataFrame        # report lines for every watched item
+    refreshed: DataFrame    # urls of the items that were refreshed
 
 
 def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlist: DataFrame, as_of,
@@ -54,9 +55,11 @@ def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlis
     history = P.history_from(parsed)
     refreshed = history.where(F.col("status") == "ok").select(F.col("item_url").alias("url")).distinct()
     candidates = D.deal_candidates(history)
-    candidates = D.keep_at_or_after_mark(candidates, deals, scope)
+    # Marks and repeats of an item depend on its own deals only.
+    own_deals = deals.join(refreshed.select(F.col("url").alias("item_url")), "item_url", "left_semi")
+    candidates = D.keep_at_or_after_mark(candidates, own_deals if scope == "item" else deals, scope)
     if dedup:
-        candidates = D.drop_stored_and_repeated(candidates, deals)
+        candidates = D.drop_stored_and_repeated(candidates, own_deals)
     new_deals = D.append_deals(deals, candidates)
     if store_new_deals is not None:
         new_deals = store_new_deals(new_deals)
@@ -64,10 +67,11 @@ def refresh_cycle(items: DataFrame, deals: DataFrame, pages: DataFrame, watchlis
     quotes = I.usable_quotes(P.quotes_from(parsed)).join(refreshed, "url", "left_semi")
     next_items = I.update_item_quotes(items, quotes, as_of)
 
-    all_deals = deals.select(*D.DEAL_COLUMNS).unionByName(new_deals)
+    of_watched = deals.join(watched.select(F.col("url").alias("item_url")), "item_url", "left_semi")
+    all_deals = of_watched.select(*D.DEAL_COLUMNS).unionByName(new_deals)
     watched_items = next_items.join(watched.select("url"), "url", "left_semi")
     signals = M.buy_signals(watched_items, all_deals, as_of, p, factor)
-    return RefreshResult(new_deals, next_items, signals, M.render_report(signals))
+    return RefreshResult(new_deals, next_items, signals, M.render_report(signals), refreshed)
 
 
 def refresh_worklist(items: DataFrame, pages: DataFrame, watchlist: DataFrame, as_of,

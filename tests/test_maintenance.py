@@ -11,6 +11,7 @@ from lotlens.operators import items as I
 from lotlens.operators import snapshots as S
 from lotlens.plans import maintenance
 from lotlens.schemas import DEALS, ITEMS, PRICE_SNAPSHOTS
+from lotlens.sources import versions
 from lotlens.sources.tables import read_table
 
 T = dt.datetime(2026, 11, 20, 12, 0)
@@ -130,6 +131,6 @@ def test_typed_scan_projects_columns(spark, sf001):
                                        (maintenance.expire_price_snapshots, "price_snapshots")])
 def test_removed_rows_stand_beside_the_new_state(spark, odd, tmp_path, job, table):
     kept = job(spark, odd, str(tmp_path / "out")).count()
-    removed = spark.read.parquet(str(tmp_path / "out" / "removed_rows")).collect()
+    removed = versions.latest(spark, str(tmp_path / "out")).read("removed_rows").collect()
     assert [r.removed_rows for r in removed] == [read_table(spark, odd, table).count() - kept]
     assert removed[0].removed_rows > 0
