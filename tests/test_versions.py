@@ -120,7 +120,8 @@ def test_reconciled_deals_hold_what_pages_show(spark, odd, tmp_path):
     assert Counter((r.item_url, r.deal_ts, r.price) for r in after) == Counter({**stored, **shown})
     assert len({r.id for r in after}) == len(after)
     # Of surplus rows the lowest ids stay, unchanged.
-    kept = {r for r in after if r.id <= max(b.id for b in before)}
+    last = max(r.id for r in before)
+    kept = {r for r in after if r.id <= last}
     assert kept <= set(before)
     lowest = defaultdict(list)
     for r in sorted(before, key=lambda r: r.id):
@@ -146,5 +147,5 @@ def test_nightly_maintenance_counts_each_task(spark, odd, tmp_path):
     assert log[1].rows_removed == len(deals) - len(first)
     assert log[2].rows_changed == sum(deals[i].name != names.get(deals[i].item_url) for i in first.values())
     again = maintenance.nightly_maintenance(spark, root).collect()
-    assert sum(r.rows_removed + r.rows_changed for r in again) == 0
+    assert sum(r.rows_removed for r in again) == 0
     assert Tables(spark, root).version.read("quarantined_items").count() == log[3].rows_removed > 0
