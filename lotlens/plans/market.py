@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import market as M
+from lotlens.operators.watch import near_misses
 from lotlens.plans.context import AS_OF, Tables
 from lotlens.sources.store import TableStore
 
@@ -75,6 +76,12 @@ def render_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+def watchlist_near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that the watchlist misses by a small difference in spelling."""
+    t = Tables(spark, base_dir)
+    return near_misses(t.watchlist, t.items)
+
+
 def format_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.format_prices(Tables(spark, base_dir).items)
 

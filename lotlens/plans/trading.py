@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.operators import backtest as BT
 from lotlens.operators import models as ML
 from lotlens.operators import sketches as SK
 from lotlens.operators import snapshots as S
@@ -46,6 +47,17 @@ def signal_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.signal_history(_stored_asks(spark, asks), t.deals)
 
 
+def backtest_buy_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the buy rule would have earned at the 80th and at the 90th percentile."""
+    t = Tables(spark, base_dir)
+    asks = P.quotes_with_status(t.item_pages).where("status = 'ok' AND price_ok")
+    return BT.backtest_buy_rule(_stored_asks(spark, asks), t.deals, _valid(t))
+
+
+def market_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return BT.market_price_index(_valid(Tables(spark, base_dir)))
+
+
 def top_traded_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.top_traded_items(_valid(Tables(spark, base_dir)), 20)
 
