@@ -11,7 +11,6 @@ from lotlens.operators import deals as D
 from lotlens.operators.liquidity import item_liquidity as liquidity_from_pages
 from lotlens.plans.context import AS_OF_PAGES, Tables
 from lotlens.sources import pages as P
-from lotlens.sources.store import TableStore
 
 
 def classify_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,9 +30,8 @@ def extract_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _price_texts(t: Tables) -> DataFrame:
-    pages = t.item_pages
-    asks = P.extract_quotes(pages).select(F.col("ask_text").alias("text"))
-    cells = P.extract_deal_rows(pages).select(F.col("price_text").alias("text"))
+    asks = P.quotes_from(t.captures).select(F.col("ask_text").alias("text"))
+    cells = P.history_from(t.captures).select(F.col("price_text").alias("text"))
     return asks.unionByName(cells).where(F.col("text").isNotNull()).distinct()
 
 
@@ -60,8 +58,8 @@ def extract_row_colors(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per capture: history rows, rows that parsed, already stored, and new."""
     t = Tables(spark, base_dir)
-    pages = P.classify_pages(t.item_pages)
-    rows = P.extract_deal_rows(t.item_pages)
+    pages = t.captures.select("url", "fetched_at", "status")
+    rows = P.history_from(t.captures)
     info = deal_info(F.col("info_text"))
     price, ok = lenient_price(F.col("price_text"))
     r = rows.select(F.col("item_url").alias("url"), "fetched_at", info.alias("_i"), price.alias("price"),
@@ -94,13 +92,13 @@ def capture_status_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Liquidity from each item's latest ok capture; written into the next items state."""
     t = Tables(spark, base_dir)
-    hist = P.history_with_status(t.item_pages)
+    hist = P.history_from(t.captures)
     parsed = hist.select("item_url", "fetched_at", "pos", deal_info(F.col("info_text")).alias("_i")) \
         .where(F.col("_i.parse_status") == "ok").select("item_url", "fetched_at", "pos", "_i.deal_ts")
-    liq = liquidity_from_pages(t.items, hist, parsed, AS_OF_PAGES)
-    store = TableStore.for_job(spark, "item_liquidity")
-    stored = store.write_state(liq, "liquidity")
-    next_items = t.items.drop("liquidity").join(stored, "url", "left") \
+    measured = liquidity_from_pages(t.items, hist, parsed, AS_OF_PAGES)
+    next_items = t.items.drop("liquidity").join(measured, "url", "left") \
         .select("url", "name", "min_price", "liquidity", "last_updated")
-    store.write_state(next_items, "items")
-    return stored
+    version = t.to_update("item_liquidity")
+    folder = version.write(next_items, "market_items")
+    version.commit(replaced={"market_items": folder})
+    return version.rows("market_items", folder).select("url", "liquidity")

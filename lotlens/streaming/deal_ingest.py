@@ -3,7 +3,8 @@
 Each distinct sale (item_url, deal_ts, price) not already in the stored
 deals is kept once, with lot, level and colour from its first occurrence in
 (fetched_at, pos) order, so pages arriving out of order or twice give the
-same result. Captures that are not 'ok' go to a reject folder.
+same result. Captures that are not 'ok' go to a reject folder, each once; the
+stream remembers their urls and times, a small part of all captures.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def start_deal_ingest(spark: SparkSession, source_dir: str, stored_deals: DataFr
     pages = file_stream(spark, source_dir, PAGES, file_glob, max_files_per_trigger)
 
     rejects = (parse_captures(pages, distinct=False).where("status != 'ok'")
-               .select("url", "fetched_at", "status"))
+               .select("url", "fetched_at", "status").dropDuplicates(["url", "fetched_at"]))
     q_rej = (rejects.writeStream.format("parquet").option("path", f"{out}/rejects")
              .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
 

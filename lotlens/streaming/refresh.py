@@ -19,7 +19,7 @@ from lotlens.operators.items import ITEM_COLUMNS
 from lotlens.operators.refresh import refresh_cycle
 from lotlens.sources.tables import file_stream
 from lotlens.schemas import DEALS, ITEMS, PAGES
-from lotlens.streaming.common import batch_path, write_batch
+from lotlens.streaming.common import batch_path, is_written, write_batch
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -36,7 +36,9 @@ class RefreshState:
         self.base_deals = base_deals
 
     def initialize(self) -> None:
-        """Batch -1 holds the starting items and no appended deals."""
+        """Batch -1 holds the starting items and no appended deals; a state that exists stays."""
+        if all(is_written(self.spark, batch_path(f"{self.out}/{t}", -1)) for t in ("items", "deals")):
+            return
         write_batch(self.base_items.select(*ITEM_COLUMNS), f"{self.out}/items", -1)
         write_batch(self.spark.createDataFrame([], DEALS), f"{self.out}/deals", -1)
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import functions as F
 
 from lotlens.plans import maintenance, refresh
-from lotlens.sources.tables import read_table
+from lotlens.schemas import TABLES
+from lotlens.sources import versions
+from lotlens.sources.tables import read_table, table_path
 from tests import html_reference as H
 from tests import rules_reference as R
 
@@ -69,12 +68,12 @@ def test_append_price_snapshots(spark, sf001):
         [(start + 1 + i, n, p, t) for i, (t, u, n, p) in enumerate(want)]
 
 
-def test_refresh_cycle_writes_its_tables(spark, sf001):
-    new = refresh.refresh_cycle(spark, sf001)
-    root = spark.conf.get("spark.checkpoint.dir")
-    runs = sorted(glob.glob(os.path.join(root, "lotlens", "refresh_cycle", "*")), key=os.path.getmtime)
-    run = runs[-1]
-    report = [line for f in glob.glob(os.path.join(run, "report", "part-*")) for line in open(f, encoding="utf-8")]
+def test_refresh_cycle_writes_its_tables(spark, sf001, tmp_path):
+    root = str(tmp_path / "market")
+    versions.create(spark, root, {t: table_path(sf001, t) for t in TABLES})
+    new = refresh.refresh_cycle(spark, root)
+    left = versions.latest(spark, root)
+    report = [r.line for r in left.read("report").collect()]
     watched = {r.name for r in read_table(spark, sf001, "watchlist").collect()}
     items = read_table(spark, sf001, "market_items")
     n_watched = items.where(F.col("name").isin(*watched)).count()
@@ -85,8 +84,7 @@ def test_refresh_cycle_writes_its_tables(spark, sf001):
     ids = [r.id for r in new.orderBy("id").collect()]
     start = stored.agg(F.max("id")).first()[0]
     assert ids == list(range(start + 1, start + 1 + len(ids)))
-    appended = spark.read.parquet(os.path.join(run, "deals"))
-    assert appended.count() == len(ids)
+    assert left.read("deals").count() == stored.count() + len(ids)
 
 
 def test_refresh_cycle_appends_exactly_the_new_sales(spark, odd):
