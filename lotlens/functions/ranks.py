@@ -22,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,12 +71,14 @@ def rank_select(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     bucket = bucket or value_bucket
-    vc = (df.where(F.col(value).isNotNull())
-          .groupBy(*keys, value)
-          .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c"),
-               (F.max(F.col(any_flag)) if any_flag else F.lit(True)).alias("_flag"))
-          .withColumn("_b", bucket(F.col(value))))
-    bc = vc.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.max("_flag").alias("_flag"))
+    counts = [(F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c")]
+    if any_flag:
+        counts.append(F.max(F.col(any_flag)).alias("_flag"))
+    # Both steps below read these counts. Filters that the join would add to one of
+    # them only are stated here, so that Spark computes the counts once.
+    present = reduce(and_, [F.col(c).isNotNull() for c in [*keys, value]])
+    vc = df.where(present).groupBy(*keys, value).agg(*counts).withColumn("_b", bucket(F.col(value)))
+    bc = vc.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), *([F.max("_flag").alias("_flag")] if any_flag else []))
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     bc = (bc.withColumn("_n", F.sum("_bc").over(by_key))
@@ -86,7 +90,9 @@ def rank_select(df: DataFrame, keys: Sequence[str], value: str,
         bc = bc.withColumn("_any", F.max("_flag").over(by_key)).where("_any").drop("_any")
     target = (bc.where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_bc") < F.col("_r")))
               .select(*keys, "_b", "_n", (F.col("_r") - (F.col("_cum") - F.col("_bc"))).alias("_r2")))
-    cand = vc.drop("_flag").join(target, on=keys + ["_b"], how="inner")
+    target = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_tb"), "_n", "_r2")
+    same = reduce(and_, [F.col(k) == F.col(f"_k{i}") for i, k in enumerate(keys)])
+    cand = vc.join(target, same & F.col("_b").eqNullSafe(F.col("_tb")))
     inner = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_cum2", F.sum("_c").over(inner))
     res = cand.where((F.col("_cum2") >= F.col("_r2")) & (F.col("_cum2") - F.col("_c") < F.col("_r2")))
