@@ -8,6 +8,7 @@ edits and the span.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import cache
 
@@ -87,7 +88,8 @@ def scan(words: list[bytes], notices: tuple[Notice, ...]) -> list[tuple[int, int
                 found[k, m.start()] = m.end(), sum(m.fuzzy_counts)
                 last_end[k] = m.end()
     # A match starts at the space before its first word, or inside that word if edited.
-    return [(k, edits, text.count(" ", 0, a + 1) - 1, text.count(" ", 0, b - 1))
+    spaces = [i for i, c in enumerate(text) if c == " "] if found else []
+    return [(k, edits, bisect_right(spaces, a) - 1, bisect_left(spaces, b - 1))
             for (k, a), (b, edits) in sorted(found.items())]
 
 

@@ -150,3 +150,9 @@ def test_jobs_return_a_row_for_each_document(spark, odd):
     n = spark.read.parquet(f"{odd}/documents.parquet").count()
     for job in (jobs.license_notices, jobs.benchmark_overlap, jobs.quality_scores, jobs.languages):
         assert job(spark, odd).count() == n
+
+
+def test_a_notice_repeated_in_a_very_long_text():
+    # A million words; time that grew with the square of the matches would take hours.
+    found = licenses.scan([b"mit", b"license"] * 500_000, licenses.BASE)
+    assert len(found) == 500_000 and found[-1][2:] == (999_998, 1_000_000)
