@@ -58,7 +58,7 @@ def deals_near_percentile(recent: DataFrame, pct: DataFrame, tol: float = DEFAUL
 
 def _mode_quantity(rows: DataFrame) -> DataFrame:
     """Per item, the most frequent quantity; ties go to the quantity whose
-    first row in (unit_price, id) order comes first. Two aggregates, no sort."""
+    first row in (unit_price, id) order comes first."""
     per_q = rows.groupBy("item_url", "quantity").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.min(F.struct("unit_price", "id")).alias("_first"))
@@ -125,32 +125,22 @@ def buy_signals(items: DataFrame, deals: DataFrame, as_of, p: float = DEFAULT_P,
                     "typical_quantity", buy_below.alias("buy_below"), signal.alias("signal"))
 
 
-# Report wording in the site's language (Russian): the priced line's pieces,
-# the two advices (offers below the threshold / wait for the market), the
-# no-data line for an item without trailing-day deals, and our line for an
-# item without a current ask.
-ASK_PREFIX = "Аук "
-BOUGHT_AT = ", покупали "
-TIMES = " х "           # Cyrillic 'х': "x N pieces"
-PIECES = " штук. |"
-BUY_BELOW = "| Покупай ниже "
-ADVICE_BUY = "Есть варианты"
-ADVICE_WAIT = "Жди рынка"
-NO_DATA_PREFIX = "Нет данных за последние сутки для "
-NO_QUOTE_PREFIX = "Нет текущей цены на аукционе для "
+# Report lines in the site's language. Values: ask, percentile price, lot size,
+# name, threshold and advice (offers below the threshold, or wait for the market);
+# the other two lines name an item without trailing-day deals or without an ask.
+REPORT_LINE = "Аук %s, покупали %s х %s штук. |%s| Покупай ниже %s. %s"
+ADVICE_BUY, ADVICE_WAIT = "Есть варианты", "Жди рынка"
+NO_DATA_LINE = "Нет данных за последние сутки для %s."
+NO_QUOTE_LINE = "Нет текущей цены на аукционе для %s."
 
 
 def render_report(signals: DataFrame) -> DataFrame:
     """One text line per item in the site's wording: (url, name, signal, line)."""
-    advice = F.when(F.col("signal") == "BUY", F.lit(ADVICE_BUY)).otherwise(F.lit(ADVICE_WAIT))
-    priced = F.concat(
-        F.lit(ASK_PREFIX), format_rub(F.col("min_price")), F.lit(BOUGHT_AT),
-        format_rub(F.col("percentile_price")), F.lit(TIMES), F.col("typical_quantity").cast("string"),
-        F.lit(PIECES), F.col("name"), F.lit(BUY_BELOW), format_rub(F.col("buy_below")),
-        F.lit(". "), advice)
-    line = (F.when(F.col("signal") == "NO_DATA", F.concat(F.lit(NO_DATA_PREFIX), F.col("name"), F.lit(".")))
-            .when(F.col("signal") == "NO_QUOTE", F.concat(F.lit(NO_QUOTE_PREFIX), F.col("name"), F.lit(".")))
-            .otherwise(priced))
+    advice = F.when(F.col("signal") == "BUY", ADVICE_BUY).otherwise(ADVICE_WAIT)
+    priced = F.format_string(REPORT_LINE, format_rub(F.col("min_price")), format_rub(F.col("percentile_price")),
+                             F.col("typical_quantity"), F.col("name"), format_rub(F.col("buy_below")), advice)
+    line = (F.when(F.col("signal") == "NO_DATA", F.format_string(NO_DATA_LINE, F.col("name")))
+            .when(F.col("signal") == "NO_QUOTE", F.format_string(NO_QUOTE_LINE, F.col("name"))).otherwise(priced))
     return signals.select("url", "name", "signal", line.alias("line"))
 
 

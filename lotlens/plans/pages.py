@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.deal_info import deal_info
 from lotlens.functions.prices import lenient_price
+from lotlens.operators import captures as C
 from lotlens.operators import deals as D
+from lotlens.operators import items as I
 from lotlens.operators.liquidity import item_liquidity as liquidity_from_pages
 from lotlens.plans.context import AS_OF_PAGES, Tables
 from lotlens.sources import pages as P
@@ -102,3 +104,19 @@ def item_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = version.write(next_items, "market_items")
     version.commit(replaced={"market_items": folder})
     return version.rows("market_items", folder).select("url", "liquidity")
+
+
+def history_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods whose sales scrolled off the history page before it was captured again."""
+    t = Tables(spark, base_dir)
+    return C.history_gaps(P.history_from(t.captures), t.deals)
+
+
+def item_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every name and ask of each item with the time it held; committed as table item_versions."""
+    t = Tables(spark, base_dir)
+    version = t.to_update("item_versions")
+    folder = version.write(C.item_versions(t.catalog_entries, I.usable_quotes(P.quotes_from(t.captures))),
+                           "item_versions")
+    version.commit(replaced={"item_versions": folder})
+    return version.rows("item_versions", folder)

@@ -108,3 +108,43 @@ def test_append_deals_ids_and_rows(spark, sf001):
     assert [r.id for r in got] == list(range(start + 1, start + 1 + len(want)))
     assert [(r.item_url, r.deal_ts, r.quantity, r.price, r.enchant_level, r.row_color) for r in got] == \
         [(u, ts, q, p, lv, c) for _, u, _, ts, q, p, lv, c in want]
+
+
+def test_history_gaps(spark, odd):
+    covered, stored = {}, {}
+    for (url, fetched_at), html in captures(spark, odd).items():
+        if H.status(html) == "ok":
+            times = [r[1] for r in good_rows(html) if r[4] == "ok"]
+            if times and min(times) <= fetched_at:
+                covered.setdefault(url, []).append((min(times), fetched_at))
+    for d in read_table(spark, odd, "deals").select("item_url", "deal_ts").collect():
+        stored.setdefault(d.item_url, []).append(d.deal_ts)
+    want = []
+    for url, spans in covered.items():
+        end = None
+        for a, b in sorted(spans):
+            if end and end < a:
+                want.append((url, end, a, sum(end < ts < a for ts in stored.get(url, []))))
+            end = max(b, end or b)
+    assert sorted(map(tuple, pages.history_gaps(spark, odd).collect())) == sorted(want) and want
+
+
+def test_item_versions_hold_the_state_of_every_moment(spark, odd):
+    from lotlens.operators.items import usable_quotes
+    from lotlens.sources import pages as P
+    seen = {}
+    for e in P.extract_catalog(read_table(spark, odd, "catalog_pages")).orderBy("page_url", "pos").collect():
+        seen.setdefault(e.url, {}).setdefault(e.fetched_at, {})["name"] = e.name
+    for q in usable_quotes(P.quotes_with_status(read_table(spark, odd, "item_pages"))).collect():
+        seen.setdefault(q.url, {}).setdefault(q.fetched_at, {})["price"] = q.price
+    want = []
+    for url, times in seen.items():
+        rows, state = [], {}
+        for at in sorted(times):
+            state = state | times[at]
+            now = (state.get("name"), state.get("price"))
+            if not rows or rows[-1][1] != now:
+                rows.append((at, now))
+        want += [(url, at, after, *now) for (at, now), after in zip(rows, [*[r[0] for r in rows[1:]], None])]
+    got = {(r[0], r[1]): tuple(r) for r in pages.item_versions(spark, odd).collect()}
+    assert got == {(r[0], r[1]): r for r in want} and len(got) == len(want)

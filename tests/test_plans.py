@@ -11,7 +11,7 @@ import pytest
 from lotlens.plans import market, pages, profile, trading
 
 MODULES = [market, pages, profile, trading]
-WRITING = {"render_report", "item_liquidity"}
+WRITING = {"render_report", "item_liquidity", "item_versions"}
 PYTHON_ALLOWED = {"approx_top_traded_items"}
 
 
