@@ -149,3 +149,24 @@ def test_nightly_maintenance_counts_each_task(spark, odd, tmp_path):
     again = maintenance.nightly_maintenance(spark, root).collect()
     assert sum(r.rows_removed for r in again) == 0
     assert Tables(spark, root).version.read("quarantined_items").count() == log[3].rows_removed > 0
+
+
+def test_rebuilt_tables_follow_the_pages(spark, odd, tmp_path):
+    from lotlens.plans.rebuild import rebuild_market_tables
+    root = str(tmp_path / "m")
+    start(spark, odd, root)
+    got = {r.url: r for r in rebuild_market_tables(spark, root).collect()}
+    t = Tables(spark, root)
+    deals, names = t.deals.collect(), {}
+    for r in P.extract_catalog(t.catalog_pages).orderBy("fetched_at", "page_url", "pos").collect():
+        names.setdefault(r.url, r.name)
+    assert {u: r.name for u, r in got.items()} == names
+    latest = {}
+    for r in P.quotes_with_status(t.item_pages).where("status IN ('ok', 'no_history') AND price_ok").collect():
+        latest[r.url] = max(latest.get(r.url, (r.fetched_at, r.price)), (r.fetched_at, r.price))
+    assert all((r.last_updated, r.min_price) == latest.get(u, (None, None)) for u, r in got.items())
+    count = Counter(r.item_url for r in deals)
+    assert all(r.n_deals == count[u] for u, r in got.items()) and len({r.id for r in deals}) == len(deals) > 0
+    assert all(r.name == names.get(r.item_url) for r in deals)
+    assert maintenance.reconcile_deals(spark, root).count() == 0
+    assert {r.url for r in rebuild_market_tables(spark, root).collect()} == set(names)
