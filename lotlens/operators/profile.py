@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.positions import ranged_position
+from lotlens.functions.ranks import rank_select, value_bucket
 
 
 def null_profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -59,17 +60,14 @@ def items_by_liquidity(items: DataFrame) -> DataFrame:
 def upper_median(items: DataFrame, col: str = "min_price") -> DataFrame:
     """Value at 0-based offset floor(n/2) of ``col`` ascending, NULLs counted and first.
 
-    Works on one row per distinct value; can be NULL.
+    Only values near the middle are put in order. Can be NULL.
     """
-    per = items.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.orderBy(F.col(col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    per = (per.withColumn("_cum", F.sum("_c").over(order))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy())))
-    off = F.floor(F.col("_n") / 2)
-    hit = per.where((F.col("_cum") > off) & (F.col("_cum") - F.col("_c") <= off))
-    one = items.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    return one.join(hit.select(F.lit(1).alias("_k"), F.col(col).alias(f"median_{col}")), "_k", "left") \
-        .select(f"median_{col}")
+    missing = F.lit(float("-inf"))
+    rows = items.select(F.lit(0).alias("_k"), F.coalesce(F.col(col), missing).alias("_v"))
+    middle = rank_select(rows, ["_k"], "_v", lambda n: F.floor(n / 2) + 1, out="_v", n_col=None,
+                         bucket=lambda v: F.when(v == missing, -4_000_000).otherwise(value_bucket(v)))
+    one = items.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    return one.join(middle, "_k", "left").select(F.nullif(F.col("_v"), missing).alias(f"median_{col}"))
 
 
 def item_price_summary(items: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from lotlens.functions.colors import normalized_color
 from lotlens.functions.deal_info import BAD_DATE_TS, NO_MATCH_TS
 from lotlens.functions.ranks import nearest_rank, rank_at, rank_select
 from lotlens.functions.timeutil import hours_between, ts_lit
+from lotlens.operators.backtest import prices_around
 
 TREND_ORIGIN = "2026-11-01 00:00:00"
 
@@ -130,21 +131,12 @@ def signal_history(asks: DataFrame, deals: DataFrame, p: float = 0.9, factor: fl
                    hours: int = 24) -> DataFrame:
     """The buy signal as of every captured ask, over its own trailing window.
 
-    Deals join asks on (url, day) for the (at most two) days an ask's window
-    can touch; the percentile is ranked per ask.
+    Asks meet deals that were counted by hour and price first, see ``prices_around``.
     """
     a = asks.select("url", "fetched_at", F.col("price").alias("ask"))
-    days = -(-hours // 24)
-    d = (deals.where(F.col("quantity") > 0)
-         .select(F.col("item_url").alias("url"), "deal_ts", "id",
-                 (F.col("price") / F.col("quantity").cast("double")).alias("unit_price"),
-                 F.explode(F.sequence(F.to_date("deal_ts"),
-                                      F.date_add(F.to_date("deal_ts"), days))).alias("_day")))
-    a_day = a.withColumn("_day", F.to_date("fetched_at"))
-    win = d.join(a_day, ["url", "_day"]).where(
-        (F.col("deal_ts") <= F.col("fetched_at"))
-        & (F.col("deal_ts") >= F.col("fetched_at") - F.expr(f"INTERVAL {hours} HOURS")))
-    pct = nearest_rank(win, ["url", "fetched_at"], "unit_price", p, out="percentile_price", n_col="n_deals")
+    sold = deals.where(F.col("quantity") > 0).withColumn("unit_price", F.col("price") / F.col("quantity").cast("double"))
+    pct = rank_select(prices_around(a, sold, -hours, 0), ["url", "fetched_at"], "unit_price", lambda n: rank_at(n, p),
+                      out="percentile_price", n_col="n_deals", weight="n")
     s = a.join(pct, ["url", "fetched_at"], "left")
     n = F.coalesce(F.col("n_deals"), F.lit(0)).cast("long")
     below = F.col("percentile_price") * F.lit(factor)

@@ -50,3 +50,11 @@ def test_monotone_in_p(spark):
         if prev:
             assert all(cur[k] >= prev[k] for k in cur)
         prev = cur
+
+
+def test_upper_median_counts_missing_values(spark):
+    from lotlens.operators.profile import upper_median
+    for values, want in (([10, 20, 30, 40], 30), ([None, None, 10, 20, 30], 10), ([None, None, 10], None), ([5], 5),
+                         ([-1, 0, 0, 7], 0), ([], None)):
+        asks = spark.createDataFrame([(None if v is None else float(v),) for v in values], "min_price double")
+        assert [r[0] for r in upper_median(asks).collect()] == [want]
