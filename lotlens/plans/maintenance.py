@@ -13,6 +13,7 @@ from lotlens.operators import reconcile as R
 from lotlens.operators import snapshots as S
 from lotlens.plans.context import AS_OF, AS_OF_PAGES, Tables
 from lotlens.sources import pages as P
+from lotlens.sources.store import TableStore
 from lotlens.sources.versions import Version
 
 
@@ -90,7 +91,9 @@ def duplicate_deal_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_deal_candidates(t: Tables) -> DataFrame:
-    return D.deal_candidates(P.history_from(t.captures))
+    """Deal rows of all captures, stored because numbering them reads them twice."""
+    return TableStore.for_job(t.spark, "deal_candidates").write_state(
+        D.deal_candidates(P.history_with_status(t.item_pages)), "deal_candidates")
 
 
 def append_deals(spark: SparkSession, base_dir: str) -> DataFrame:
