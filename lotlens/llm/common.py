@@ -25,6 +25,9 @@ PLAIN_BYTES = bytes(
 )
 LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Size of the bitmap that :func:`split_by_ids` broadcasts: 8 MB for any number of ids.
+ID_BITS = 1 << 26
+
 # Texts handed to one Python call together, in bytes. A longer text goes alone.
 SLICE_BYTES = 1 << 20
 
@@ -50,6 +53,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, *, among: bool) -> DataFrame:
+    """Split ``rows`` by whether their ``id`` may be in ``ids`` (one column). No shuffle of ``rows``.
+
+    ``among`` gives all rows whose id is in ``ids`` and some others; without it
+    come those others that are surely not in it. Hashes of the ids set the bits
+    of a bitmap of fixed size, so more ids only let more rows pass. An exact join
+    then has to shuffle few rows beside those it needs.
+    """
+    def cell(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name)), F.lit(ID_BITS)) + 1
+
+    held = ids.toDF("held").filter("held IS NOT NULL").groupBy(F.bitmap_bucket_number(cell("held")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell("held"))).alias("bits"))
+    place = F.bitmap_bit_position(cell("id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(1) == 1
+    return rows.join(F.broadcast(held), (F.bitmap_bucket_number(cell("id")) == F.col("bucket")) & is_set,
+                     "left_semi" if among else "left_anti")
+
+
 def wrapped(docs: DataFrame, *columns: str) -> DataFrame:
     """``docs`` as one column beside the named ones, so that added names cannot clash."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row__"), *columns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import LOWER_BYTES, slices, stored, with_text_columns
+from lotlens.llm.common import LOWER_BYTES, slices, split_by_ids, stored, with_text_columns
 from lotlens.llm.components import components
 from lotlens.llm.fingerprints import window_prints, word_prints
 
@@ -104,13 +104,12 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar. ``texts`` has id and text.
 
-    ``pairs`` should be stored: Spark then knows its size, and if that is small
-    only the texts of these pairs are shuffled.
+    ``pairs`` should be stored, as it is read three times. Where one document is
+    in many pairs it should be ``a``, whose text is not shuffled once for each.
     """
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    texts = texts.join(ids, "id", "left_semi")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+    texts = split_by_ids(texts, pairs.select("a").union(pairs.select("b")), among=True)
+    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b").join(
+        texts.select(F.col("id").alias("a"), "text"), "a")
 
     def probe(left, right):
         return [[similar(shingles(x, size), shingles(y.encode(), size), percent) for x, y in zip(left, right)]]
@@ -183,7 +182,7 @@ def crowd_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -
                 found += occurrence_search(ids, sets, component, query, held, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    texts = texts.join(members.select("id"), "id", "left_semi")
+    texts = split_by_ids(texts, members.select("id"), among=True)
     return rows.join(texts, "id").groupBy("crowd", "zone", "i", "j").applyInPandas(search, "a bigint, b bigint")
 
 
