@@ -73,6 +73,13 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, *, among: bool) -> DataFrame:
                      "left_semi" if among else "left_anti")
 
 
+def reused_ids(docs: DataFrame) -> DataFrame:
+    """(doc_id, reused): ids under which different texts stand. Stored; empty if ids are unique."""
+    prints = docs.select("doc_id", F.xxhash64("text").alias("print")).filter("doc_id IS NOT NULL")
+    return stored(prints.groupBy("doc_id").agg(F.min("print").alias("a"), F.max("print").alias("b")).filter(
+        "a != b").select("doc_id", F.lit(True).alias("reused")), "reused-ids")
+
+
 def wrapped(docs: DataFrame, *columns: str) -> DataFrame:
     """``docs`` as one column beside the named ones, so that added names cannot clash."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row__"), *columns)

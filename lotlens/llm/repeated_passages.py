@@ -19,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import slices, stored, with_text_columns, word_count
+from lotlens.llm.common import reused_ids, slices, stored, with_text_columns, word_count
 from lotlens.llm.fingerprints import window_prints, word_prints
 
 WINDOW = 20
 ANCHOR = 4
 
+# Different texts under one doc_id count as parts of one document: the words of
+# each are numbered from a multiple of this on, which no text is long enough to reach.
+PART = 1 << 32
+
 
 def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """(at, n, anchor, print): runs of n windows from word ``at`` on with one anchor."""
@@ -70,35 +74,51 @@ def _later(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     return marked.filter(later).drop("first"), marked.filter(~later).drop("first")
 
 
+def _in_parts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, part): where the numbers of a text's words begin; 0 unless its doc_id is reused."""
+    part = F.when(F.col("reused"), F.pmod(F.xxhash64("text"), F.lit(PART >> 1)) * PART)
+    return docs.select("doc_id", "text").join(reused_ids(docs), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce(part, F.lit(0).cast("long")).alias("part"))
+
+
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, text, sure, single) of documents that may hold repeats.
+    """(doc_id, part, text, sure, single) of documents that may hold repeats.
+
+    ``docs`` come from :func:`_in_parts`.
 
     ``sure`` has (at, n) of stretches whose windows all stand earlier, and
     ``single`` the starts of other such windows.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    rows = _rows(docs, lambda text: stretches(word_prints(text.split()), window),
-                 "at long,n long,anchor long,print long")
+    def cut(text, part):
+        at, *others = stretches(word_prints(text.split()), window)
+        return at + part, *others
+
+    docs = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    rows = _rows(docs, cut, "at long,n long,anchor long,print long")
+    part = (F.col("at") - F.col("at") % PART).alias("part")
     anchors = rows.groupBy("anchor").agg(F.count("*").alias("copies"), F.min("print").alias("a"), F.max("print").alias("b"))
     anchors = stored(anchors.filter("copies > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")), "repeats-anchors")
     rows = stored(rows.join(anchors, "anchor"), "repeats-stretches")
     later, rest = _later(rows, "anchor", "print")
     marks = later.select("doc_id", "at", "n", F.lit(True).alias("sure")).unionByName(
         rest.filter("varied").select("doc_id", "at", "n", F.lit(False).alias("sure")))
-    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "sure")).alias("marks"))
+    marks = marks.groupBy("doc_id", part).agg(
+        F.collect_list(F.struct((F.col("at") % PART).alias("at"), "n", "sure")).alias("marks"))
     place = F.transform("marks", lambda m: F.array(m["at"], m["n"]))
     sure = F.transform("marks", lambda m: m["sure"])
-    texts = stored(docs.join(marks.select("doc_id", place.alias("place"), sure.alias("sure")), "doc_id"), "repeats-texts")
+    texts = stored(docs.join(
+        marks.select("doc_id", "part", place.alias("place"), sure.alias("sure")), ["doc_id", "part"]).select(
+        "doc_id", "text", "part", "place", "sure"), "repeats-texts")
 
-    def open_windows(text, place, sure):
+    def open_windows(text, part, place, sure):
         prints = window_prints(word_prints(text.split()), window)
         at = np.concatenate([np.arange(a, a + n) for (a, n), s in zip(place, sure) if not s] or [np.zeros(0, np.int64)])
-        return at, prints[at]
+        return at + part, prints[at]
 
     single, _ = _later(stored(_rows(texts, open_windows, "at long,print long"), "repeats-windows"), "print")
-    single = single.groupBy("doc_id").agg(F.collect_set("at").alias("single"))
-    return texts.join(single, "doc_id", "left").select(
-        "doc_id", "text", F.transform(F.filter(F.arrays_zip("place", "sure"), lambda m: m["sure"]),
+    single = single.groupBy("doc_id", part).agg(F.collect_set(F.col("at") % PART).alias("single"))
+    return texts.join(single, ["doc_id", "part"], "left").select(
+        "doc_id", "part", "text", F.transform(F.filter(F.arrays_zip("place", "sure"), lambda m: m["sure"]),
                                       lambda m: m["place"]).alias("sure"),
         F.coalesce("single", F.array().cast("array<bigint>")).alias("single"))
 
@@ -111,6 +131,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts as they came. ``kept`` has the other words, joined by one space; it
     is empty for a NULL text. Rows without doc_id lose nothing and cost others
     nothing; repeated rows of a document do not count as copies of each other.
+    Different texts under one doc_id are parts of one document, in a fixed order.
     """
     def cut(texts, sure, single):
         removed, kept = [], []
@@ -128,11 +149,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)]).decode())
         return removed, kept
 
+    docs = _in_parts(docs)
     found = with_text_columns(repeated_words(docs, window), cut, "n_removed bigint, less string",
-                              ("text", "sure", "single")).filter("n_removed > 0").select("doc_id", "n_removed", "less")
-    found = stored(found.dropDuplicates(["doc_id"]), "repeats-removed")
+                              ("text", "sure", "single")).filter("n_removed > 0").select("doc_id", "part", "n_removed", "less")
+    found = stored(found.dropDuplicates(["doc_id", "part"]), "repeats-removed")
     text = F.coalesce("text", F.lit(""))
     every = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").select(
+    return docs.join(found, ["doc_id", "part"], "left").select(
         "doc_id", word_count(F.col("text")).alias("n_words"), F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("less", every).alias("kept"))
