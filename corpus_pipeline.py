@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm import decontaminate, language_id, mixing, sharding, similar_documents
-from lotlens.llm.common import read, unwrapped, wrapped
+from lotlens.llm.common import read, reused_ids, split_by_ids, stored, unwrapped, wrapped
 from lotlens.session import run_folder
 
 # A document whose likeliest language is less likely than this is no prose.
 MIN_LANGUAGE_SCORE = 0.35
 # Near copies share at least this percentage of their shingles of so many words.
 COPY_WORDS, COPY_PERCENT = 5, 80
+# Documents that share their doc_id with another text are named by numbers from here on.
+REUSED = 1 << 62
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,12 +32,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
-    Repeated rows of a document are copies too. Rows without doc_id stay.
+    Repeated rows of a document are copies too. Different texts under one doc_id
+    are documents of their own; of a group, one of these stays only if it holds no
+    document with a doc_id to itself. Rows without doc_id stay.
     """
-    groups = similar_documents.similar_groups(docs, size=COPY_WORDS, percent=COPY_PERCENT)
-    heads = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        *[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter("doc_id IS NULL"))
+    own_id = F.lit(REUSED) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(REUSED))
+    rows = wrapped(docs, "doc_id", "text").join(reused_ids(docs), "doc_id", "left").select(
+        "row__", F.when(F.col("reused"), own_id).otherwise(F.col("doc_id")).alias("id"), "text")
+    groups = stored(similar_documents.similar_groups(
+        rows.select(F.col("id").alias("doc_id"), "text"), size=COPY_WORDS, percent=COPY_PERCENT), "pipeline-groups")
+    # Most documents have no copy; their texts need no shuffle.
+    copied = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("head")).filter(
+        "n > 1 OR head != doc_id").select("doc_id")
+    named = rows.filter("id IS NOT NULL")
+    heads = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id"))
+    kept = split_by_ids(named, copied, among=True).join(heads, "id", "left_semi").dropDuplicates(["id"])
+    kept = kept.unionByName(split_by_ids(named, copied, among=False)).unionByName(rows.filter("id IS NULL"))
+    return unwrapped(kept, docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
