@@ -31,6 +31,14 @@ def test_near_copies_are_told_by_five_words_and_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3, 4]
 
 
+def test_different_texts_under_one_id_are_documents_of_their_own(spark):
+    # Made-up texts: document 7 has a copy of document 3's text and, twice, another one.
+    text, other = (" ".join(f"{k}{i}" for i in range(40)) for k in "ab")
+    docs = spark.createDataFrame([(3, text), (7, text), (7, other), (7, other), (9, "alone")], "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == [(3, text), (7, other), (9, "alone")]
+
+
 def test_run(spark, odd):
     got = corpus_pipeline.run(spark, odd)
     assert got.filter("shard IS NULL OR text IS NULL").count() == 0 and 400 < got.select("doc_id").distinct().count() < 960
