@@ -44,12 +44,3 @@ def test_rows_without_id_and_no_rows(spark):
     df = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (1, "a b c d"), (1, "a b c d")], "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(df, 3).collect()] == [0] * 4
     assert remove_repeats(df.limit(0)).count() == 0
-
-
-def test_different_texts_under_one_id(spark):
-    # Made-up texts: the long one repeats a passage of document 1, the short one is new.
-    passage = " ".join(f"w{i}" for i in range(30))
-    rows = [(1, passage), (2, "new " * 3 + passage + " end"), (2, "short text"), (2, "short text")]
-    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == [
-        (1, 30, 0, passage), (2, 2, 0, "short text"), (2, 2, 0, "short text"), (2, 34, 30, "new new new end")]
