@@ -37,8 +37,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     document with a doc_id to itself. Rows without doc_id stay.
     """
     own_id = F.lit(REUSED) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(REUSED))
-    rows = wrapped(docs, "doc_id", "text").join(reused_ids(docs), "doc_id", "left").select(
-        "row__", F.when(F.col("reused"), own_id).otherwise(F.col("doc_id")).alias("id"), "text")
+    rows, reused = wrapped(docs, "doc_id", "text"), reused_ids(docs)
+    if reused.isEmpty():
+        rows = rows.withColumnRenamed("doc_id", "id")
+    else:
+        rows = rows.join(reused, "doc_id", "left").select(
+            "row__", F.when(F.col("reused"), own_id).otherwise(F.col("doc_id")).alias("id"), "text")
     groups = stored(similar_documents.similar_groups(
         rows.select(F.col("id").alias("doc_id"), "text"), size=COPY_WORDS, percent=COPY_PERCENT), "pipeline-groups")
     # Most documents have no copy; their texts need no shuffle.
