@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lotlens.functions.batches import slices, with_text_columns
 from lotlens.session import run_folder
 
 # A word is a run of characters that are not ASCII white space.
@@ -28,9 +25,6 @@ LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Size of the bitmap that :func:`split_by_ids` broadcasts: 8 MB for any number of ids.
 ID_BITS = 1 << 26
 
-# Texts handed to one Python call together, in bytes. A longer text goes alone.
-SLICE_BYTES = 1 << 20
-
 
 def read(spark: SparkSession, base_dir: str, table: str, *cols: str) -> DataFrame:
     """The named columns of ``<base_dir>/<table>.parquet``."""
@@ -98,44 +92,3 @@ def unwrapped(df: DataFrame, docs: DataFrame, text: str | None = None) -> DataFr
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about SLICE_BYTES."""
-    start, size = 0, 0
-    for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-        if size and size + (n or 0) > SLICE_BYTES:
-            yield batch.slice(start, i - start)
-            start, size = i, 0
-        size += n or 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
-
-
-def with_text_columns(docs: DataFrame, compute: Callable[..., list], fields: str,
-                      inputs: tuple[str, ...] = ("text",)) -> DataFrame:
-    """Add the columns that ``compute`` derives from each row's text.
-
-    ``compute`` gets the values of ``inputs`` for some rows, one list each; the
-    first must be a text and comes as UTF-8 bytes. It returns one list or array
-    for each column of ``fields`` (a DDL string). All columns of ``docs`` are
-    kept, save those that ``fields`` names anew. No shuffle.
-    """
-    added = T.StructType.fromDDL(fields)
-    kept = [c for c in docs.columns if c not in added.names]
-    names = [f"__input{i}" for i in range(len(inputs))]
-    values = [F.col(f"`{c}`") for c in inputs]
-    frame = docs.select(values[0].cast("binary").alias(names[0]), *[
-        v.alias(n) for v, n in zip(values[1:], names[1:])], *[F.col(f"`{c}`") for c in kept])
-    schema = T.StructType([frame.schema[len(inputs) + i] for i in range(len(kept))] + added.fields)
-
-    def run(batches):
-        from pyspark.sql.pandas.types import to_arrow_type
-        types = [to_arrow_type(f.dataType) for f in added.fields]
-        for batch in batches:
-            for part in slices(batch, names[0]):
-                made = compute(*[part.column(i).to_pylist() for i in range(len(inputs))])
-                new = [pa.array(v, type=t) for v, t in zip(made, types)]
-                yield pa.RecordBatch.from_arrays(part.columns[len(inputs):] + new, names=schema.names)
-
-    return frame.mapInArrow(run, schema)

@@ -147,3 +147,26 @@ def test_similar_class_is_no_catalog_item(spark):
     page = '<div class="contentItem-old" onclick="selectItem(\'a\')"></div><div class=contentItem onclick="selectItem(\'b\')">'
     rows = P.extract_catalog(spark.createDataFrame([("c", page, T0)], PAGES)).collect()
     assert [(r.pos, r.item_id) for r in rows] == [(1, "b")]
+
+
+def test_few_page_records_are_held_at_once(spark):
+    class Record(dict):
+        held = 0
+
+        def __init__(self):
+            Record.held += 1
+            super().__init__(held=Record.held)
+
+        def __del__(self):
+            Record.held -= 1
+
+    class Reader:
+        def __init__(self, page):
+            assert len(page) == 300_000
+
+        def record(self):
+            return Record()
+
+    pages = spark.createDataFrame([(f"u/{i}", "x" * 300_000, T0) for i in range(30)], PAGES).coalesce(1)
+    held = [r.page.held for r in P.read_pages(pages, Reader, "page struct<held: int>").collect()]
+    assert len(held) == 30 and max(held) < 10
