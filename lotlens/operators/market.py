@@ -98,8 +98,11 @@ def items_without_recent_deals(items: DataFrame, recent: DataFrame) -> DataFrame
 
 
 def attach_item_state(deals: DataFrame, items: DataFrame) -> DataFrame:
-    """Each deal with its item's ask and refresh time by url; NULL on a miss."""
-    state = items.select(F.col("url").alias("item_url"), "min_price", "last_updated")
+    """Each deal with its item's ask and refresh time by url; NULL on a miss.
+
+    Items are hashed, so that the deals of a busy item need no sort in one task.
+    """
+    state = items.select(F.col("url").alias("item_url"), "min_price", "last_updated").hint("shuffle_hash")
     return deals.select("id", "item_url").join(state, on="item_url", how="left") \
         .select("id", "item_url", "min_price", "last_updated")
 
