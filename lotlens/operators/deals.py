@@ -121,8 +121,11 @@ def drop_stored_and_repeated(candidates: DataFrame, deals: DataFrame) -> DataFra
 
 
 def backfill_deal_names(deals: DataFrame, items: DataFrame) -> DataFrame:
-    """Every deal's name from the item dimension by url; NULL when no item matches."""
-    names = items.select(F.col("url").alias("item_url"), "name")
+    """Every deal's name from the item dimension by url; NULL when no item matches.
+
+    Items are hashed, so that the deals of a busy item need no sort in one task.
+    """
+    names = items.select(F.col("url").alias("item_url"), "name").hint("shuffle_hash")
     return deals.drop("name").join(names, on="item_url", how="left").select(*DEAL_COLUMNS)
 
 
