@@ -165,9 +165,10 @@ def repair_row_colors(deals: DataFrame) -> DataFrame:
 
 def quarantine_flags(deals: DataFrame, items: DataFrame, as_of) -> DataFrame:
     """Every deal with its six validation flags."""
-    known = items.select(F.col("url").alias("item_url"), F.lit(True).alias("_known")).distinct()
+    known = items.select(F.col("url").alias("item_url"), F.lit(True).alias("_known")).distinct().hint("shuffle_hash")
     first_id = F.min("id").over(Window.partitionBy(*DEAL_KEY))
-    d = deals.join(known, on="item_url", how="left").withColumn("_first", first_id)
+    # Repeats are found first: dealt by item, all deals of a busy one would be sorted in one task.
+    d = deals.withColumn("_first", first_id).join(known, on="item_url", how="left")
     sentinels = [ts_lit(t) for t in SENTINEL_TIMES]
     return d.select(
         *DEAL_COLUMNS,

@@ -42,3 +42,10 @@ def test_deals_are_not_sorted_by_item(tables, job):
     joined = job(*tables)
     assert "ShuffledHashJoin" in plan(joined) and "Sort " not in plan(joined)
     assert joined.count() == 60
+
+
+def test_repeats_are_not_searched_item_by_item(tables):
+    flags = D.quarantine_flags(*tables, T0)
+    assert "SortMergeJoin" not in plan(flags) and "hashpartitioning(item_url#" in plan(flags)
+    window = plan(flags).split("Window [", 1)[1]
+    assert window.split("hashpartitioning(", 1)[1].split(")")[0].count("#") == 3
