@@ -8,6 +8,7 @@ import pytest
 
 from lotlens.operators import deals as D
 from lotlens.operators.market import attach_item_state
+from lotlens.operators.models import item_price_clusters
 from lotlens.operators.trading import rolling_percentile, valid_deals
 from lotlens.schemas import DEALS, ITEMS
 
@@ -49,3 +50,8 @@ def test_repeats_are_not_searched_item_by_item(tables):
     assert "SortMergeJoin" not in plan(flags) and "hashpartitioning(item_url#" in plan(flags)
     window = plan(flags).split("Window [", 1)[1]
     assert window.split("hashpartitioning(", 1)[1].split(")")[0].count("#") == 3
+
+
+def test_item_features_are_computed_once(tables):
+    files = item_price_clusters(tables[1], valid_deals(tables[0])).inputFiles()
+    assert files and all("item_features" in f for f in files)
