@@ -16,16 +16,17 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm.common import LOWER_BYTES, slices, split_by_ids, stored, with_text_columns
 from lotlens.llm.components import components
 from lotlens.llm.fingerprints import window_prints, word_prints
 
-# List lengths are estimated by counting shingles into this many cells. The
-# estimate only orders the shingles; results do not depend on it.
-CELLS = 1 << 17
+# List lengths are estimated by counting shingles into this many cells, sent in
+# blocks. The estimate only orders the shingles; results do not depend on it. With
+# fewer cells, phrases that many texts share pass for rare ones in a large corpus.
+CELLS, BLOCK_CELLS = 1 << 22, 1 << 16
 # One more short list is kept, and must be shared, for so many shingles of a
 # document. Long texts share a few shingles by chance.
 MEET = 50
@@ -63,19 +64,28 @@ def least_met(size):
 def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """How many shingles of ``docs`` fall into each cell."""
     def count(batches):
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                cells = np.concatenate([shingles(t, size) for t in part.column(0).to_pylist()]) % np.uint64(CELLS)
-                total += np.bincount(cells.astype(np.intp), minlength=CELLS)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["cell", "n"])
-
-    rows = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "cell bigint, n bigint")
-    lengths = np.zeros(CELLS, np.int64)
-    for r in rows.groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        lengths[r.cell] = r.n
-    return lengths
+                for text in part.column(0).to_pylist():
+                    np.add.at(total, (shingles(text, size) % np.uint64(CELLS)).astype(np.intp), 1)
+        # Each block in the narrowest numbers that hold its counts.
+        held = [(i, b.astype(np.min_scalar_type(b.max())).tobytes())
+                for i, b in enumerate(total.reshape(-1, BLOCK_CELLS)) if b.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in held], pa.int64()), pa.array(
+            [b for _, b in held], pa.binary())], names=["block", "counts"])
+
+    def add(key, rows):
+        total = np.zeros(BLOCK_CELLS)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, f"u{len(counts) // BLOCK_CELLS}")
+        return pd.DataFrame({"block": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
+
+    rows = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "block bigint, counts binary")
+    lengths = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.float32)
+    for r in rows.groupBy("block").applyInPandas(add, "block bigint, counts binary").collect():
+        lengths[r.block] = np.frombuffer(r.counts, np.float32)
+    return lengths.ravel()
 
 
 def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -203,14 +213,21 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     members = known.select("doc_id", "digest").join(classes, "digest")
     # Places in the order of list lengths have a meaning only where an id has one set.
     single = classes.groupBy(F.col("id").alias("doc_id")).agg((F.count("*") == 1).alias("single"))
-    short = known.join(classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"]).join(
-        single, "doc_id").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "single",
-                                 F.posexplode("short").alias("place", "shingle")).select(
+    # Most documents have one set and stand for it themselves; their shingles need no shuffle to tell.
+    unsure = stored(members.filter("id != doc_id").select("doc_id").union(
+        single.filter("NOT single").select("doc_id")).distinct(), "similar-unsure")
+    sets_by_id = known.withColumnRenamed("doc_id", "id")
+    chosen = classes.join(single.withColumnRenamed("doc_id", "id"), "id")
+    short = split_by_ids(sets_by_id, unsure, among=False).withColumn("single", F.lit(True)).unionByName(
+        split_by_ids(sets_by_id, unsure, among=True).join(chosen, ["id", "digest"])).select(
+        "id", F.col("n_shingles").alias("n"), "single", F.posexplode("short").alias("place", "shingle")).select(
         "id", "n", "shingle", F.when(F.col("single"), F.col("n") - 1 - F.col("place")).alias("after"))
-    heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min(F.struct("id", "n")).alias("head")).filter("length > 1")
-    lists = stored(short.join(heads, "shingle").select(
+    # Length and head are found where a list is gathered, so the lists are shuffled only once.
+    held = Window.partitionBy("shingle")
+    lists = stored(short.withColumn("length", F.count("*").over(held)).withColumn(
+        "head", F.min(F.struct("id", "n")).over(held)).filter("length > 1").select(
         "shingle", "id", "n", "after", "length", F.col("head.id").alias("head"), F.col("head.n").alias("head_n")).distinct(), "similar-lists")
-    del short, heads  # else their shuffle files stay
+    del short  # else its shuffle files stay
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     # First each document against the head of its lists, which joins most of a

@@ -74,6 +74,25 @@ def test_links_equal_brute_force(spark, monkeypatch, few, block):
     assert len(want) > 40
 
 
+def test_lists_are_shuffled_once(spark, monkeypatch):
+    plans, store = {}, similar_documents.stored
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(similar_documents, "stored", kept)
+    similar_groups(spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert plans["similar-lists"].count("hashpartitioning(shingle") == 1
+
+
+def test_list_lengths_count_every_shingle(spark):
+    texts = [(i, "a b c d e%d" % i) for i in range(300)] + [(None, None)]
+    lengths = similar_documents.list_lengths(spark.createDataFrame(texts, "doc_id long, text string"), 4)
+    at = similar_documents.shingles(b"a b c d", 4)[0] % np.uint64(similar_documents.CELLS)
+    assert lengths.sum() == 600 and lengths[at] >= 300
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
