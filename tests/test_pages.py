@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotlens.schemas import PAGES
+from lotlens.session import apply_job_settings
 from lotlens.sources import pages as P
 from lotlens.sources.tables import read_table
 from tests import html_reference as H
@@ -170,3 +172,13 @@ def test_few_page_records_are_held_at_once(spark):
     pages = spark.createDataFrame([(f"u/{i}", "x" * 300_000, T0) for i in range(30)], PAGES).coalesce(1)
     held = [r.page.held for r in P.read_pages(pages, Reader, "page struct<held: int>").collect()]
     assert len(held) == 30 and max(held) < 10
+
+
+def test_large_pages_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    apply_job_settings(spark)
+    pages = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("html"))
+    assert max(r["size"] for r in pages.mapInArrow(sizes, "size bigint").collect()) < 12 << 20
