@@ -7,7 +7,7 @@ import gc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.batches import slices, with_text_columns
+from lotlens.functions.batches import map_batches, slices, with_text_columns
 from lotlens.session import run_folder
 
 # A word is a run of characters that are not ASCII white space.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import LOWER_BYTES, slices, split_by_ids, stored, with_text_columns
+from lotlens.llm.common import LOWER_BYTES, map_batches, slices, split_by_ids, stored, with_text_columns
 from lotlens.llm.components import components
 from lotlens.llm.fingerprints import window_prints, word_prints
 
@@ -81,7 +81,7 @@ def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
             total += np.frombuffer(counts, f"u{len(counts) // BLOCK_CELLS}")
         return pd.DataFrame({"block": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
 
-    rows = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "block bigint, counts binary")
+    rows = map_batches(docs.select(F.col("text").cast("binary").alias("text")), count, "block bigint, counts binary")
     lengths = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.float32)
     for r in rows.groupBy("block").applyInPandas(add, "block bigint, counts binary").collect():
         lengths[r.block] = np.frombuffer(r.counts, np.float32)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from lotlens.functions.batches import BATCH_LIMIT
 
 
 def test_stages_take_odd_rows(spark, odd):
@@ -42,3 +46,15 @@ def test_different_texts_under_one_id_are_documents_of_their_own(spark):
 def test_run(spark, odd):
     got = corpus_pipeline.run(spark, odd)
     assert got.filter("shard IS NULL OR text IS NULL").count() == 0 and 400 < got.select("doc_id").distinct().count() < 960
+
+
+def test_documents_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    spark.conf.unset(BATCH_LIMIT)
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.lit(1 << 20)).alias("text"),
+                                           F.lit(None).cast("string").alias("lang"))
+    corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size bigint").collect()) < 12 << 20
