@@ -137,12 +137,12 @@ def duplicate_deal_groups(deals: DataFrame) -> DataFrame:
 def dedup_deals(deals: DataFrame) -> DataFrame:
     """Keep the lowest-id row per (item_url, deal_ts, price); other columns from it.
 
-    A grouped min over a struct led by ``id``, partly computed on every mapper.
+    Deals are sorted only after they are dealt out by sale. A grouped min over
+    whole rows would first sort all that a task reads, millions of deals at once.
     """
-    rest = [c for c in DEAL_COLUMNS if c not in DEAL_KEY]
-    keep = F.min(F.struct(*[F.col(c) for c in rest]))
-    return deals.groupBy(*DEAL_KEY).agg(keep.alias("_k")).select(
-        *[F.col(f"_k.{c}").alias(c) if c in rest else F.col(c) for c in DEAL_COLUMNS])
+    rest = [F.col(c) for c in DEAL_COLUMNS if c not in DEAL_KEY]
+    earlier = F.lag(F.lit(True)).over(Window.partitionBy(*DEAL_KEY).orderBy(*rest))
+    return deals.withColumn("_earlier", earlier).where(F.col("_earlier").isNull()).select(*DEAL_COLUMNS)
 
 
 def removed_rows(before: DataFrame, after: DataFrame) -> DataFrame:

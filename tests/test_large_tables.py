@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators import deals as D
 from lotlens.operators.market import attach_item_state
@@ -52,6 +53,14 @@ def test_repeats_are_not_searched_item_by_item(tables):
     assert window.split("hashpartitioning(", 1)[1].split(")")[0].count("#") == 3
 
 
+def test_repeated_deals_are_not_sorted_before_they_are_dealt_out(tables):
+    deals = tables[0].unionByName(tables[0].withColumn("id", F.col("id") + 100))
+    kept = D.dedup_deals(deals)
+    below = plan(kept).split("Exchange hashpartitioning", 1)[1]
+    assert "Sort" not in below and "Limit" not in below
+    assert sorted(r.id for r in kept.collect()) == list(range(60))
+
+
 def test_item_features_are_computed_once(tables):
     files = item_price_clusters(tables[1], valid_deals(tables[0])).inputFiles()
     assert files and all("item_features" in f for f in files)
