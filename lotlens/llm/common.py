@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Size of the bitmap that :func:`split_by_ids` broadcasts: 8 MB for any number of ids.
 ID_BITS = 1 << 26
 
+# Folders that :func:`stored` has made for the innermost :func:`finished`.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def read(spark: SparkSession, base_dir: str, table: str, *cols: str) -> DataFrame:
     """The named columns of ``<base_dir>/<table>.parquet``."""
@@ -43,10 +48,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     # garbage, which may come late; several steps' files would fill the disks.
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finished(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``make`` returns, stored; tables that were stored on the way to it are removed."""
+    outer = _made.set(made := [])
+    try:
+        df = make()
+    finally:
+        _made.reset(outer)
+    df, spark = stored(df, name), df.sparkSession
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return df
+
+
 def split_by_ids(rows: DataFrame, ids: DataFrame, *, among: bool) -> DataFrame:
     """Split ``rows`` by whether their ``id`` may be in ``ids`` (one column). No shuffle of ``rows``.
 

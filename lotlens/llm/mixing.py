@@ -190,15 +190,15 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     """
     # Row numbers tell repeated rows apart. They depend on how the input is split,
     # which may change between two reads, so they are written with the rows.
-    kept = stored(wrapped(docs).withColumn("row_id", F.monotonically_increasing_id()), "mixing-documents").select(
-        "row_id", "row__", "row__.text", "row__.source")
-    rows = stored(packed(kept.select(F.col("row_id").alias("doc_id"), "text", "source")), "mixing-rows")
+    kept = stored(wrapped(docs).withColumn("row_id", F.monotonically_increasing_id()), "mixing-documents")
+    rows = stored(packed(kept.select(F.col("row_id").alias("doc_id"), "row__.text", "row__.source")), "mixing-rows")
     pieces = mixed_pieces(rows, stored(source_targets(rows), "mixing-targets"), block_words, shard_blocks)
     taken = pieces.groupBy("key", "start", "size", "pass").agg(
         F.sum(F.col("hi") - F.col("lo")).alias("taken"), F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("parts"))
     taken = taken.join(rows.filter("size > 0").select("key", "start", F.col("doc_id").alias("row_id")), ["key", "start"])
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    text = F.col("row__.text")  # taken out after the join, which shuffles it once
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
         words, (p["lo"] + 1).cast("int"), (p["hi"] - p["lo"]).cast("int")))), " ")
-    mixed = kept.join(taken, "row_id").withColumn("mixed", F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(some))
+    mixed = kept.join(taken, "row_id").withColumn("mixed", F.when(F.col("taken") == F.col("size"), text).otherwise(some))
     return unwrapped(mixed, docs, "mixed")

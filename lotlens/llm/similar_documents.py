@@ -34,6 +34,8 @@ MEET = 50
 FEW = 32
 # Shingles that one task searches at a time, unless one document has more.
 BLOCK_SHINGLES = 2_000_000
+# List entries that one task counts at a time, likewise.
+BLOCK_ENTRIES = 1_000_000
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -107,8 +109,7 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, size: int, percent: int) -
             short.append(s[order[:n]].view(np.int64))
         return sizes, digests, short
 
-    return with_text_columns(docs, divide, "n_shingles bigint, digest binary, short array<bigint>").select(
-        "doc_id", "n_shingles", "digest", "short")
+    return with_text_columns(docs, divide, "n_shingles bigint, digest binary, short array<bigint>", keep=("doc_id",))
 
 
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -159,37 +160,108 @@ def occurrence_search(ids: list[int], sets: list[np.ndarray], component: list[in
     return links
 
 
-def crowd_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between components among the documents of each crowd.
+def zone_blocks(members: DataFrame, size: str, block: int, percent: int) -> DataFrame:
+    """``members`` dealt out for a search of each crowd against itself.
 
-    ``members`` has crowd, id, n and component. Similar sets differ little in
-    size, so a crowd is searched zone by zone: each band of sizes against itself
-    and the next one. A zone is cut into blocks of about BLOCK_SHINGLES and
-    every two blocks are searched in a task of their own, so no task holds more
-    than two blocks.
+    ``members`` has crowd, id, n, component and ``size``. Similar sets differ
+    little in size, so a crowd is searched zone by zone: each band of sizes
+    against itself and the next one. A zone is cut into blocks of about ``block``
+    by ``size``; every two of them, i and j, are a group. In a group, rows that
+    ask look for partners in the other ``block``.
     """
     # Bands are slightly wider than the largest ratio of similar sets, which
     # therefore lie in the same band or in adjacent ones, whatever the rounding.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100.1 / percent))
     rows = members.withColumn("band", band).withColumn("zone", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     zones = rows.groupBy("crowd", "zone").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.min("band").alias("lowest"),
+        F.ceil(F.sum(size) / block).alias("blocks"), F.min("band").alias("lowest"),
         F.min("component").alias("least"), F.max("component").alias("most")).filter(
         "lowest = zone AND least != most").select("crowd", "zone", "blocks")
     rows = rows.join(zones, ["crowd", "zone"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "crowd", "zone", "id", "component", "block", (F.col("band") == F.col("zone")).alias("asks"),
-        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
+        "asks": F.col("band") == F.col("zone"), "i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop(
+        "band", "blocks", "other")
+
+
+def block_pairs(i: int, j: int, rows: pd.DataFrame):
+    """(positions that ask, positions that are asked) in a group of :func:`zone_blocks`."""
+    for x, y in {(i, j), (j, i)}:
+        query, held = np.flatnonzero((rows["block"] == x) & rows["asks"]), np.flatnonzero(rows["block"] == y)
+        if len(query) and len(held):
+            yield query, held
+
+
+def tie(parent: np.ndarray, found: np.ndarray) -> None:
+    """Put the positions ``found`` into one tree of ``parent``."""
+    roots = set()
+    for r in np.unique(parent[found]).tolist():
+        while parent[r] != r:
+            r = int(parent[r])
+        roots.add(r)
+    parent[[*roots]] = parent[found] = min(roots)
+
+
+def crowds(lists: DataFrame, percent: int) -> DataFrame:
+    """(crowd, id, n, component): documents in long lists, with those they may be similar to.
+
+    ``lists`` has shingle, id, n, after, length and component. Two documents of
+    different components are in one crowd if they meet in enough lists to be
+    similar, or if others tie them. A frequent phrase alone ties nobody, so
+    crowds do not grow together in a large corpus. Only the entries of lists
+    are dealt out to find this, no texts.
+    """
+    entries = F.collect_list(F.struct("shingle", F.coalesce("after", F.lit(-1)).alias("after")))
+    sets = stored(lists.join(lists.filter(F.col("length") > FEW).select("id").distinct(), "id").groupBy(
+        "id", "n", "component").agg(entries.alias("entries")).select(
+        F.lit(0).alias("crowd"), "id", "n", "component", F.size("entries").alias("size"),
+        F.col("entries.shingle").alias("shingles"), F.col("entries.after").alias("after")), "similar-entries")
+
+    def search(key, rows):
+        n, component = rows["n"].to_numpy(), rows["component"].to_numpy()
+        shingles, after = rows["shingles"].tolist(), rows["after"].tolist()
+        placed = np.array([a[0] >= 0 for a in after])
+        parent = np.arange(len(rows))
+        for query, held in block_pairs(*key[2:], rows):
+            tokens = np.concatenate([shingles[i] for i in held])
+            order = np.argsort(tokens, kind="stable")
+            tokens, rest = tokens[order], np.concatenate([after[i] for i in held])[order]
+            owner = np.repeat(held, [len(shingles[i]) for i in held])[order]
+            for q in query.tolist():
+                first = np.searchsorted(tokens, shingles[q], "left")
+                count = np.searchsorted(tokens, shingles[q], "right") - first
+                at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                who, where, met = np.unique(owner[at], return_inverse=True, return_counts=True)
+                last = n[who]
+                np.minimum.at(last, where, np.minimum(rest[at], np.repeat(after[q], count)))
+                smaller, both = np.minimum(n[who], n[q]), n[who] + n[q]
+                likely = (component[who] != component[q]) & (100 * smaller >= percent * (both - smaller))
+                # As for pairs: what comes after the last meeting bounds what two sets share.
+                likely &= (met > smaller // MEET) & (
+                    ((100 + percent) * (met + last) >= percent * both) | ~(placed[who] & placed[q]))
+                if likely.any():
+                    tie(parent, np.append(who[likely], q))
+        ids, tied = rows["id"].to_numpy(), np.flatnonzero(parent != np.arange(len(rows)))
+        return pd.DataFrame({"a": ids[parent[tied]], "b": ids[tied]})
+
+    ties = zone_blocks(sets, "size", BLOCK_ENTRIES, percent).groupBy("crowd", "zone", "i", "j").applyInPandas(
+        search, "a bigint, b bigint")
+    return components(ties).withColumnRenamed("component", "crowd").join(sets.select("id", "n", "component"), "id")
+
+
+def crowd_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components among the documents of each crowd.
+
+    ``members`` has crowd, id, n and component. Every two blocks of about
+    BLOCK_SHINGLES are searched in a task of their own, so no task holds more.
+    """
+    rows = zone_blocks(members, "n", BLOCK_SHINGLES, percent).drop("n")
 
     def search(key, rows):
-        _, _, i, j = key
         ids, component = rows["id"].tolist(), rows["component"].tolist()
         sets = [shingles(t.encode(), size) for t in rows["text"]]
         found = []
-        for x, y in {(i, j), (j, i)}:
-            query, held = np.flatnonzero((rows["block"] == x) & rows["asks"]), np.flatnonzero(rows["block"] == y)
-            if len(query) and len(held):
-                found += occurrence_search(ids, sets, component, query, held, percent)
+        for query, held in block_pairs(*key[2:], rows):
+            found += occurrence_search(ids, sets, component, query, held, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     texts = split_by_ids(texts, members.select("id"), among=True)
@@ -219,7 +291,8 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     sets_by_id = known.withColumnRenamed("doc_id", "id")
     chosen = classes.join(single.withColumnRenamed("doc_id", "id"), "id")
     short = split_by_ids(sets_by_id, unsure, among=False).withColumn("single", F.lit(True)).unionByName(
-        split_by_ids(sets_by_id, unsure, among=True).join(chosen, ["id", "digest"])).select(
+        split_by_ids(split_by_ids(sets_by_id, unsure, among=True), classes.select("id"), among=True).join(
+            chosen, ["id", "digest"])).select(
         "id", F.col("n_shingles").alias("n"), "single", F.posexplode("short").alias("place", "shingle")).select(
         "id", "n", "shingle", F.when(F.col("single"), F.col("n") - 1 - F.col("place")).alias("after"))
     # Length and head are found where a list is gathered, so the lists are shuffled only once.
@@ -251,19 +324,17 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     named = stored(named.join(open_lists.select("shingle"), "shingle"), "similar-open")
 
     # Lists of a few documents give their pairs; longer ones, whose pairs would
-    # be too many, tie their documents into crowds that are searched as a whole.
+    # be too many, have their documents searched in crowds.
     few = named.filter(F.col("length") <= FEW)
     x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k), F.col("component").alias("c" + k),
                         F.col("after").alias("after" + k)) for k in "ab")
     after = F.when(F.col("aftera").isNotNull() & F.col("afterb").isNotNull(), F.least("aftera", "afterb"))
     rest = stored(meeting(x.join(y, "shingle").filter("a < b AND ca != cb").withColumn("after", after)).join(
         pairs, ["a", "b"], "left_anti"), "similar-rest")
-    many = named.filter(F.col("length") > FEW)
-    crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
-    crowds = stored(crowds.join(many.select("id", "n", "component").distinct(), "id"), "similar-crowds")
+    members_of_crowds = stored(crowds(named, percent), "similar-crowds")
     # One after the other, as both shuffle texts.
     links = links.unionByName(stored(linked(rest, texts, size, percent), "similar-few-links"))
-    found = components(links.unionByName(stored(crowd_links(crowds, texts, size, percent), "similar-crowd-links")))
+    found = components(links.unionByName(stored(crowd_links(members_of_crowds, texts, size, percent), "similar-crowd-links")))
     found = members.join(found, "id", "left").select(
         "doc_id", F.coalesce("component", "id").alias("component_id")).distinct()
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
@@ -287,20 +358,18 @@ def similar_links(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFram
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     short = stored(short_lists(docs, list_lengths(docs, size), size, percent).filter("n_shingles > 0").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("short").alias("shingle")).distinct(), "links-short")
-    heads = short.groupBy("shingle").agg(F.count("*").alias("length"), F.min("id").alias("head")).filter("length > 1")
-    lists = stored(short.join(heads, "shingle"), "links-lists")
+    lengths = short.groupBy("shingle").agg(F.count("*").alias("length")).filter("length > 1")
+    lists = stored(short.join(lengths, "shingle"), "links-lists")
 
-    # Two documents that share a long list are in one crowd, which is searched as
-    # a whole; all others meet in short lists only, where their meetings count.
+    # Two documents that share a long list and meet often enough are in one crowd;
+    # all others meet in lists of a few documents only, whose pairs are counted.
     few = lists.filter(F.col("length") <= FEW)
     x, y = (few.select("shingle", F.col("id").alias(k), F.col("n").alias("n" + k)) for k in "ab")
     smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
     pairs = x.join(y, "shingle").filter("a < b").filter(100 * smaller >= percent * larger).groupBy(
         "a", "b", "na", "nb").count().filter(F.col("count") >= least_met(smaller)).select("a", "b").distinct()
     links = stored(linked(stored(pairs, "links-pairs"), texts, size, percent), "links-few")
-    many = lists.filter(F.col("length") > FEW)
-    crowds = components(many.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "crowd")
     # Each document is a component of its own, so no link is left out.
-    crowds = stored(crowds.join(many.select("id", "n", F.col("id").alias("component")).distinct(), "id"), "links-crowds")
-    return links.unionByName(crowd_links(crowds, texts, size, percent)).select(
+    members = stored(crowds(lists.withColumns({"component": F.col("id"), "after": F.lit(None).cast("long")}), percent), "links-crowds")
+    return links.unionByName(crowd_links(members, texts, size, percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -32,6 +32,7 @@ def brute_force(texts):
 def test_groups_equal_brute_force(spark, monkeypatch, few, block):
     monkeypatch.setattr(similar_documents, "FEW", few)
     monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(similar_documents, "BLOCK_ENTRIES", block)
     rng = np.random.default_rng(0)
     texts = {0: None, 1: "", 2: "One two", 3: "one TWO", 4: "one two three", 5: " \n", 6: "É b c d", 7: "é b c d"}
     for family in range(3):  # made-up texts and copies with more and more words changed
@@ -53,6 +54,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, few, block):
 def test_links_equal_brute_force(spark, monkeypatch, few, block):
     monkeypatch.setattr(similar_documents, "FEW", few)
     monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(similar_documents, "BLOCK_ENTRIES", block)
     rng = np.random.default_rng(1)
     rows = [(0, None), (1, ""), (2, "One two"), (3, "one TWO"), (None, "one two")]
     for family in range(2):  # made-up texts and copies with up to four words changed
@@ -74,6 +76,22 @@ def test_links_equal_brute_force(spark, monkeypatch, few, block):
     assert len(want) > 40
 
 
+def test_frequent_phrases_alone_bring_no_texts_together(spark, monkeypatch):
+    searched, search = [], similar_documents.crowd_links
+
+    def counted(members, *rest):
+        searched.append(members.count())
+        return search(members, *rest)
+
+    monkeypatch.setattr(similar_documents, "FEW", 2)
+    monkeypatch.setattr(similar_documents, "crowd_links", counted)
+    # Made-up texts of three phrases each. Five texts have a phrase, but any two share one at most.
+    phrases = [" ".join(f"p{p}w{i}" for i in range(20)) for p in range(15)]
+    texts = [(5 * i + j, " ".join([phrases[i], phrases[5 + j], phrases[10 + (i + j) % 5]])) for i in range(5) for j in range(5)]
+    got = similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert searched == [0] and all(r.component_id == r.doc_id for r in got) and len(got) == 25
+
+
 def test_lists_are_shuffled_once(spark, monkeypatch):
     plans, store = {}, similar_documents.stored
 
