@@ -2,6 +2,7 @@
 
 The stages run in order. Each gets what the one before kept, as written to
 Parquet, and returns documents with the same columns; the last adds their place.
+What a stage wrote is removed once the next one is done.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm import decontaminate, language_id, mixing, sharding, similar_documents
-from lotlens.llm.common import read, reused_ids, split_by_ids, stored, unwrapped, wrapped
-from lotlens.session import run_folder
+from lotlens.llm.common import finished, read, reused_ids, split_by_ids, stored, unwrapped, wrapped
 
 # A document whose likeliest language is less likely than this is no prose.
 MIN_LANGUAGE_SCORE = 0.35
@@ -43,14 +43,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     else:
         rows = rows.join(reused, "doc_id", "left").select(
             "row__", F.when(F.col("reused"), own_id).otherwise(F.col("doc_id")).alias("id"), "text")
-    groups = stored(similar_documents.similar_groups(
+    groups = finished(lambda: similar_documents.similar_groups(
         rows.select(F.col("id").alias("doc_id"), "text"), size=COPY_WORDS, percent=COPY_PERCENT), "pipeline-groups")
     # Most documents have no copy; their texts need no shuffle.
     copied = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("head")).filter(
         "n > 1 OR head != doc_id").select("doc_id")
     named = rows.filter("id IS NOT NULL")
     heads = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id"))
-    kept = split_by_ids(named, copied, among=True).join(heads, "id", "left_semi").dropDuplicates(["id"])
+    # Of those with copies only heads are shuffled.
+    kept = split_by_ids(split_by_ids(named, copied, among=True), heads, among=True).join(
+        heads, "id", "left_semi").dropDuplicates(["id"])
     kept = kept.unionByName(split_by_ids(named, copied, among=False)).unionByName(rows.filter("id IS NULL"))
     return unwrapped(kept, docs)
 
@@ -81,8 +83,10 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``base_dir``."""
-    docs, folder = read(spark, base_dir, "documents"), run_folder(spark, "corpus-pipeline")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base_dir).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
-    return docs
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read(spark, base_dir, "documents")
+        *earlier, (_, stage) = stages
+        return finished(lambda: stage(spark, after(earlier), base_dir), "corpus-pipeline")
+
+    return after(STAGES)

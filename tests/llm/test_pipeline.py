@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotlens.functions.batches import BATCH_LIMIT
+from lotlens.session import storage_root
 
 
 def test_stages_take_odd_rows(spark, odd):
@@ -44,7 +47,11 @@ def test_different_texts_under_one_id_are_documents_of_their_own(spark):
 
 
 def test_run(spark, odd):
+    folder = Path(storage_root(spark), "lotlens")
+    before = {*folder.glob("*/*")}
     got = corpus_pipeline.run(spark, odd)
+    # Only the result's own folder is left.
+    assert [p.parent.name for p in {*folder.glob("*/*")} - before] == ["corpus-pipeline"]
     assert got.filter("shard IS NULL OR text IS NULL").count() == 0 and 400 < got.select("doc_id").distinct().count() < 960
 
 
